@@ -26,9 +26,11 @@ from cardiolens.functions.timeutil import utc_month
 LINE_COLUMNS = ("line_id", "batch_id", "site_id", "line_no", "collected_at", "received_at")
 
 
-def classify_lines(lines: DataFrame, manifest: DataFrame, codebook: Codebook) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, manifest: DataFrame, codebook: Codebook, deduplicated: bool = False
+) -> DataFrame:
     """Every landed line with status, field_count, the 18 codes and its first error."""
-    staged = with_landing_status(lines, manifest)
+    staged = with_landing_status(lines, manifest, deduplicated)
     fields = field_columns()
     encoded = with_codes_and_errors(
         staged,

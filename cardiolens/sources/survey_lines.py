@@ -49,17 +49,23 @@ def split_fields(line: Column, quoted: Column) -> Column:
     return F.when(F.coalesce(quoted, F.lit(False)), quoted_fields).otherwise(plain)
 
 
-def with_landing_status(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+def with_landing_status(lines: DataFrame, manifest: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every landed line with ``landing`` (1 = first landing), ``skip_header`` and ``fields``.
 
     ``fields`` (array<string>) and ``field_count`` are null for re-delivered
-    copies and skipped headers; every other line has them.
+    copies and skipped headers; every other line has them. With
+    ``deduplicated=True`` the input already holds first landings only (as a
+    stream after its de-duplication state) and no window is applied.
     """
     flags = manifest.select(
         "batch_id", F.col("header").alias("_header"), F.col("quoted").alias("_quoted")
     )
-    first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
-    landed = lines.join(flags, "batch_id", "left").withColumn("landing", F.row_number().over(first))
+    landed = lines.join(flags, "batch_id", "left")
+    if deduplicated:
+        landed = landed.withColumn("landing", F.lit(1))
+    else:
+        first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
+        landed = landed.withColumn("landing", F.row_number().over(first))
     skip_header = (F.col("landing") == 1) & F.coalesce(F.col("_header"), F.lit(False)) & (F.col("line_no") == 1)
     parsed = F.when((F.col("landing") == 1) & ~skip_header, split_fields(F.col("line"), F.col("_quoted")))
     return (

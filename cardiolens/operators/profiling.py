@@ -9,6 +9,7 @@ of the histogram columns come back, as they fix the bin edges.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -115,30 +116,65 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def _pearson(a: str, b: str) -> Column:
-    """Population covariance over the product of population deviations; null if either is 0."""
-    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
+    """Pearson correlations of the columns over rows where all are non-null (null where undefined).
+
+    Two aggregation passes: the column means, then the sums of centred cross
+    products for every pair. Centring first keeps the sums accurate however
+    large the values; each pass is one map-side combined row per task, and
+    only the k x k matrix reaches the driver. A correlation is null when
+    either column is constant or there are no rows.
+    """
+    # Rows with a null in any column are skipped through a flag inside the aggregates rather
+    # than a filter, so the optimizer has no filter to push into (and repeat) the input parse.
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    means = values.agg(*[F.avg(F.when(complete, F.col(c))).alias(c) for c in columns]).first()
+    k = len(columns)
+    if means is None or means[0] is None:
+        return [[None] * k for _ in range(k)]
+    centred = {c: F.col(c) - F.lit(float(means[c])) for c in columns}
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    sums = values.agg(
+        *[F.sum(F.when(complete, centred[columns[i]] * centred[columns[j]])).alias(f"s{i}_{j}") for i, j in pairs]
+    ).first()
+    matrix: list[list[float | None]] = [[None] * k for _ in range(k)]
+    for i, j in pairs:
+        sxx, syy, sxy = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"], sums[f"s{i}_{j}"]
+        if sxx and syy:
+            matrix[i][j] = matrix[j][i] = sxy / math.sqrt(sxx * syy)
+    return matrix
+
+
+_CORRELATION_SCHEMA = T.StructType(
+    [
+        T.StructField("a", T.StringType(), False),
+        T.StructField("b", T.StringType(), False),
+        T.StructField("correlation", T.DoubleType()),
+    ]
+)
 
 
 def label_correlations(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:
-    """(feature, position, correlation) of the label with each feature, in field order."""
-    agg = df.agg(*[_pearson(label, f).alias(f) for f in features])
-    rows = F.array(
-        *[F.struct(F.lit(f).alias("feature"), F.lit(i + 1).alias("position"), F.col(f).alias("correlation"))
-          for i, f in enumerate(features)]
-    )
-    return agg.select(F.inline(rows))
+    """(feature, position, correlation) of the label with each feature, in field order.
+
+    The correlation is population covariance over the product of population
+    deviations (the same value as the sample form); null when either deviation
+    is 0 or there are fewer than two rows.
+    """
+    m = pearson_matrix(df, [label, *features])
+    rows = [(f, i + 1, m[0][i + 1]) for i, f in enumerate(features)]
+    schema = "feature string, position int, correlation double"
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
-    """(a, b, correlation) for every pair with a before b in column order, in one pass."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    agg = df.agg(*[_pearson(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)])
-    rows = F.array(
-        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"c{i}").alias("correlation"))
-          for i, (a, b) in enumerate(pairs)]
-    )
-    return agg.select(F.inline(rows))
+    """(a, b, correlation) for every pair with a before b in column order."""
+    m = pearson_matrix(df, columns)
+    rows = [(a, b, m[i][j]) for i, a in enumerate(columns) for j, b in enumerate(columns) if i < j]
+    return df.sparkSession.createDataFrame(rows, _CORRELATION_SCHEMA)
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:

@@ -14,32 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.functions.numbers import DECIMAL_PATTERN, is_finite
 from cardiolens.schema import FEATURES, FIELDS
 
 
-def classify_encoded_lines(parts: DataFrame, id_col: str = "point_id", line_col: str = "line") -> DataFrame:
-    """Every line with token_count, reject reason (null for valid points) and parsed values."""
-    tokens = F.transform(F.split(F.col(line_col), ",", -1), lambda t: F.trim(t))
-    values = F.transform(F.col("_tokens"), lambda t: t.try_cast("double"))
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A whole line of 18 space-padded decimals separated by commas, checked by one anchored regex.
+_POINT_LINE = rf"\A *{_DECIMAL} *(?:, *{_DECIMAL} *){{{len(FIELDS) - 1}}}\z"
+
+
+def classify_encoded_lines(parts: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with token_count, reject reason (null for valid points) and parsed values.
+
+    One anchored regex validates the whole line and the parse is an array
+    cast, so the projection stays inside whole-stage code generation; the
+    finite check compares the array's extremes with infinity (text that passed
+    the regex cannot be NaN).
+    """
+    line = F.col(line_col)
+    tokens = F.split(line, ",", -1)
+    values = tokens.try_cast("array<double>")
+    finite = (F.array_max(values) < F.lit(float("inf"))) & (F.array_min(values) > F.lit(float("-inf")))
     n = len(FIELDS)
     reason = (
-        F.when(F.trim(F.col(line_col)) == "", F.lit("empty"))
+        F.when(F.trim(line) == "", F.lit("empty"))
         .when(F.col("token_count") != n, F.lit("width"))
-        .when(
-            ~F.forall(F.col("_tokens"), lambda t: t.rlike(DECIMAL_PATTERN))
-            | ~F.forall(F.col("_values"), lambda v: is_finite(v)),
-            F.lit("not_number"),
-        )
-        .when(~F.get(F.col("_values"), 0).isin(0.0, 1.0), F.lit("label"))
+        .when(~line.rlike(_POINT_LINE) | ~finite, F.lit("not_number"))
+        .when(~F.get(values, 0).isin(0.0, 1.0), F.lit("label"))
     )
     return (
-        parts.withColumn("_tokens", tokens)
-        .withColumn("token_count", F.size("_tokens").cast("int"))
-        .withColumn("_values", F.when(F.col("token_count") == n, values))
+        parts.withColumn("token_count", F.size(tokens).cast("int"))
         .withColumn("reason", reason)
-        .withColumn("values", F.when(F.col("reason").isNull(), F.col("_values")))
-        .drop("_tokens", "_values")
+        .withColumn("values", F.when(F.col("reason").isNull(), values))
     )
 
 

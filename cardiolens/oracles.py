@@ -1,0 +1,12 @@
+"""Plain SQL statements of what several queries return, for testing them.
+
+Each statement runs on DuckDB over the survey tables registered as views under
+their table names, and must return the same rows as the Spark query of the
+same name.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}

@@ -31,8 +31,8 @@ from cardiolens.schema import FIELDS
 
 # Trailing commas at the very end of the text (\z, so a final "\r" keeps them).
 _TRAILING_COMMAS = r",+\z"
-# A comma followed by an even number of double quotes lies outside quotes.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands in for commas inside quotes while a quoted line is split.
+_HIDDEN_COMMA = "\u0001"
 # A field wholly wrapped in double quotes.
 _QUOTED_FIELD = r'(?s)\A"(.*)"\z'
 
@@ -40,11 +40,23 @@ STATUSES = ("redelivered", "header", "dropped", "error", "accepted")
 
 
 def split_fields(line: Column, quoted: Column) -> Column:
-    """The line's fields as array<string>, by the comma and quoting rules."""
+    """The line's fields as array<string>, by the comma and quoting rules.
+
+    Quotes are read left to right as in CSV: splitting the text at double
+    quotes, every second piece lies inside quotes, so its commas are hidden
+    before the split at commas and restored after it. An unclosed quote keeps
+    the rest of the line in one field.
+    """
     text = F.regexp_replace(line, _TRAILING_COMMAS, "")
     plain = F.split(text, ",", -1)
+    pieces = F.split(text, '"', -1)
+    masked = F.array_join(
+        F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HIDDEN_COMMA))).otherwise(p)),
+        '"',
+    )
     quoted_fields = F.transform(
-        F.split(text, _UNQUOTED_COMMA, -1), lambda f: F.regexp_replace(f, _QUOTED_FIELD, "$1")
+        F.split(masked, ",", -1),
+        lambda f: F.regexp_replace(F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), _QUOTED_FIELD, "$1"),
     )
     return F.when(F.coalesce(quoted, F.lit(False)), quoted_fields).otherwise(plain)
 

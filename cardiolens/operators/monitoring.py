@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.functions.timeutil import hours_between
+from cardiolens.operators.ranks import lower_median
+from cardiolens.session import checkpointed
 
 
 def manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -59,15 +61,22 @@ def upload_lag_by_site(lines: DataFrame, manifest: DataFrame, late_hours: float
         .groupBy("batch_id")
         .agg(F.max("collected_at").alias("_last"))
     )
-    lags = manifest.join(last_collected, "batch_id").select(
-        "site_id", hours_between(F.col("uploaded_at"), F.col("_last")).alias("lag")
+    # One row per file, read by several aggregations below: materialised once.
+    lags = checkpointed(
+        manifest.join(last_collected, "batch_id").select(
+            "site_id", hours_between(F.col("uploaded_at"), F.col("_last")).alias("lag")
+        )
     )
-    return lags.groupBy("site_id").agg(
+    stats = lags.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("files"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").alias("median_lag_hours"),
         F.max("lag").alias("max_lag_hours"),
         F.count_if(F.col("lag") > late_hours).alias("late_files"),
     )
+    # The exact lower median without gathering a site's files into one task.
+    median = lower_median(lags, "site_id", "lag").select("site_id", F.col("kth").alias("median_lag_hours"))
+    return stats.join(median, "site_id").select(
+        "site_id", "files", "median_lag_hours", "max_lag_hours", "late_files"
+    )
 
 
 def approx_distinct_lines(lines: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -16,11 +16,12 @@ from cardiolens.operators.evaluation import area_under_roc, binary_metrics, conf
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
 from cardiolens.operators.neighbours import knn_classify
 from cardiolens.operators.splits import split_exact, split_random
+from cardiolens.session import checkpointed
 
 
 def knn_predictions(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
     """(id, label, prediction) for the test side of the exact split."""
-    split = split_exact(points, "id", test_fraction)
+    split = checkpointed(split_exact(points, "id", test_fraction))
     test = split.where(F.col("split") == "test").drop("split")
     train = split.where(F.col("split") == "train").drop("split")
     return knn_classify(test, train, k)
@@ -47,12 +48,16 @@ def logistic_run(
     reg_param: float = 0.3,
     model_path: str | None = None,
 ) -> LogisticRun:
-    """Split by hash, fit on the train side, score the test side."""
-    split = split_random(points, "id", train_percent)
+    """Split by hash, fit on the train side, score the test side.
+
+    The split and the scored test rows are materialised once: the fit and the
+    reports read them several times.
+    """
+    split = checkpointed(split_random(points, "id", train_percent))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = fit_logistic(train, reg_param=reg_param, model_path=model_path)
-    scored = score_logistic(model, test)
+    scored = checkpointed(score_logistic(model, test))
     return LogisticRun(model, train, test, scored, coefficient_table(spark, model))
 
 
@@ -84,7 +89,7 @@ def logistic_report(run: LogisticRun) -> DataFrame:
 
 def model_comparison(spark: SparkSession, points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
     """Both classifiers on the same exact split: model, counts, accuracy, mcc, auc of 0/1 predictions."""
-    split = split_exact(points, "id", test_fraction)
+    split = checkpointed(split_exact(points, "id", test_fraction))
     test = split.where(F.col("split") == "test").drop("split")
     train = split.where(F.col("split") == "train").drop("split")
     knn = knn_classify(test, train, k)

@@ -18,7 +18,7 @@ from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
 from cardiolens.operators.encoding import encode_columns
 from cardiolens.plans import answer_store, incremental, prepare, reports
 from cardiolens.schema import FEATURES, FIELDS, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
-from cardiolens.session import work_path
+from cardiolens.session import checkpointed, work_path
 from cardiolens.sources import encoded_text as etext
 from cardiolens.sources.codebook import Codebook
 from cardiolens.sources.survey_lines import drop_redelivered_lines as _drop_redelivered
@@ -305,7 +305,7 @@ def split_random(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _exact_sides(spark: SparkSession, folder: str):
-    split = splits.split_exact(_points(spark, folder))
+    split = checkpointed(splits.split_exact(_points(spark, folder)))
     return (
         split.where(F.col("split") == "test").drop("split"),
         split.where(F.col("split") == "train").drop("split"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
@@ -50,3 +50,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path (not yet created) under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cardiolens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise df once in the shared checkpoint folder and return it with its lineage cut.
+
+    Used where one derived table (a split, a scored test set) feeds several
+    actions: they then read the saved blocks instead of recomputing the plan,
+    and a lost executor costs a re-read, not a recomputation from the source.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(spark)}/blocks")
+    return df.checkpoint(eager=True)

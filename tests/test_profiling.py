@@ -68,3 +68,23 @@ def test_duplicate_groups_treat_equal_numbers_as_equal(spark):
     df = spark.createDataFrame([(1, 1.0, 2.0), (5, 1.0, 2.0), (3, 1.0, 2.0), (4, 0.0, 2.0)], "id long, heartDisease double, bmi double")
     rows = profiling.duplicate_groups(df, ["heartDisease", "bmi"]).collect()
     assert [(r.first_id, r.points, list(r.ids), r.label) for r in rows] == [(1, 3, [1, 3, 5], 1.0)]
+
+
+def test_kth_smallest_matches_sorting(spark):
+    from pyspark.sql import functions as F
+
+    from cardiolens.operators.ranks import kth_smallest, lower_median
+
+    rng = np.random.default_rng(4)
+    # Group 1 holds most rows, with long runs of repeated values; group 3 has one row.
+    rows = [(1, float(v)) for v in np.round(rng.exponential(5.0, 6000), 1)]
+    rows += [(1, 7.0)] * 3000 + [(2, float(v)) for v in rng.normal(0, 1, 301)] + [(3, 4.5), (3, None)]
+    df = spark.createDataFrame(rows, "g long, x double")
+    med = {r.g: (r.n, r.kth) for r in lower_median(df, "g", "x", buckets=16).collect()}
+    for g in (1, 2, 3):
+        vals = sorted(x for gg, x in rows if gg == g and x is not None)
+        assert med[g] == (len(vals), vals[(len(vals) + 1) // 2 - 1])
+    firsts = {r.g: r.kth for r in kth_smallest(df, "g", "x", F.lit(1)).collect()}
+    assert firsts == {g: min(x for gg, x in rows if gg == g and x is not None) for g in (1, 2, 3)}
+    beyond = {r.g: r.kth for r in kth_smallest(df, "g", "x", F.col("n") + 1).collect()}
+    assert beyond == {1: None, 2: None, 3: None}

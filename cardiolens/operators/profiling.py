@@ -12,10 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardiolens.session import checkpointed
 from cardiolens.schema import CATEGORICAL_FEATURES, FEATURES, FIELDS, HISTOGRAM_BINS, LABEL
 
 HISTOGRAM_SCHEMA = T.StructType(
@@ -119,32 +122,33 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
 def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
     """Pearson correlations of the columns over rows where all are non-null (null where undefined).
 
-    Two aggregation passes: the column means, then the sums of centred cross
-    products for every pair. Centring first keeps the sums accurate however
-    large the values; each pass is one map-side combined row per task, and
-    only the k x k matrix reaches the driver. A correlation is null when
-    either column is constant or there are no rows.
+    Two passes: the column means (one aggregation), then MLlib's correlation
+    over the mean-centred vectors, which sums outer products in one tree
+    aggregation (one k x k buffer per task, not one aggregate per pair).
+    Centring first keeps the one-pass covariance accurate however large the
+    values. Only the k x k matrix reaches the driver. A correlation is null
+    when either column is constant or there are fewer than two rows.
     """
-    # Rows with a null in any column are skipped through a flag inside the aggregates rather
-    # than a filter, so the optimizer has no filter to push into (and repeat) the input parse.
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    k = len(columns)
     complete = F.lit(True)
     for c in columns:
         complete = complete & F.col(c).isNotNull()
-    means = values.agg(*[F.avg(F.when(complete, F.col(c))).alias(c) for c in columns]).first()
-    k = len(columns)
-    if means is None or means[0] is None:
+    # Both passes read the complete rows; materialise them once rather than re-running the input plan.
+    # The flag is filtered after materialising: a filter on the input plan would be pushed below its
+    # projection and repeat the parse of every column inside the predicate.
+    flagged = checkpointed(df.select(*[F.col(c).cast("double").alias(c) for c in columns], complete.alias("_ok")))
+    values = flagged.where(F.col("_ok")).drop("_ok")
+    means = values.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in columns]).first()
+    if means is None or means["_n"] < 2:
         return [[None] * k for _ in range(k)]
-    centred = {c: F.col(c) - F.lit(float(means[c])) for c in columns}
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = values.agg(
-        *[F.sum(F.when(complete, centred[columns[i]] * centred[columns[j]])).alias(f"s{i}_{j}") for i, j in pairs]
-    ).first()
+    centred = values.select(*[(F.col(c) - F.lit(float(means[c]))).alias(c) for c in columns])
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(centred).select("_v")
+    corr = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
     matrix: list[list[float | None]] = [[None] * k for _ in range(k)]
-    for i, j in pairs:
-        sxx, syy, sxy = sums[f"s{i}_{i}"], sums[f"s{j}_{j}"], sums[f"s{i}_{j}"]
-        if sxx and syy:
-            matrix[i][j] = matrix[j][i] = sxy / math.sqrt(sxx * syy)
+    for i in range(k):
+        for j in range(k):
+            v = float(corr[i][j])
+            matrix[i][j] = v if math.isfinite(v) else None
     return matrix
 
 

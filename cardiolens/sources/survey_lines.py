@@ -58,7 +58,9 @@ def split_fields(line: Column, quoted: Column) -> Column:
         F.split(masked, ",", -1),
         lambda f: F.regexp_replace(F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), _QUOTED_FIELD, "$1"),
     )
-    return F.when(F.coalesce(quoted, F.lit(False)), quoted_fields).otherwise(plain)
+    # A line without a double quote splits the same either way; the quote-aware path is slower.
+    use_quotes = F.coalesce(quoted, F.lit(False)) & text.contains('"')
+    return F.when(use_quotes, quoted_fields).otherwise(plain)
 
 
 def with_landing_status(lines: DataFrame, manifest: DataFrame, deduplicated: bool = False) -> DataFrame:

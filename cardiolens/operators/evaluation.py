@@ -109,3 +109,29 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -
         F.coalesce(F.try_divide(F.col("_p") - F.col("pos_below"), F.col("_p").cast("double")), F.lit(0.0)).alias("tpr"),
         F.coalesce(F.try_divide(F.col("_n") - F.col("neg_below"), F.col("_n").cast("double")), F.lit(0.0)).alias("fpr"),
     )
+
+
+def threshold_sweep(
+    df: DataFrame, thresholds: Sequence[float], label: str = "label", score: str = "probability"
+) -> DataFrame:
+    """Per threshold t: confusion counts and the ten metrics of predicting 1 when score > t.
+
+    Each row is paired with every threshold inside its task and the counts are
+    one aggregation keyed by threshold, combined map-side, so the cost is one
+    pass whatever the number of thresholds.
+    """
+    ts = F.array(*[F.lit(float(t)) for t in thresholds])
+    paired = df.select(F.col(label).alias("_l"), F.col(score).alias("_s"), F.explode(ts).alias("threshold"))
+    L, P = F.col("_l"), F.col("_s") > F.col("threshold")
+    counts = paired.groupBy("threshold").agg(
+        F.count_if((L == 1.0) & P).alias("tp"),
+        F.count_if((L == 0.0) & ~P).alias("tn"),
+        F.count_if((L == 0.0) & P).alias("fp"),
+        F.count_if((L == 1.0) & ~P).alias("fn"),
+    )
+    # Thresholds with no rows at all still get a row of zero counts.
+    grid = df.sparkSession.createDataFrame([(float(t),) for t in thresholds], "threshold double")
+    full = F.broadcast(grid).join(counts, "threshold", "left").select(
+        "threshold", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "tn", "fp", "fn")]
+    )
+    return full.select("threshold", "tp", "tn", "fp", "fn", *metric_columns())

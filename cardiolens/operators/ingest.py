@@ -108,3 +108,33 @@ def class_balance_by_site(encoded_with_site: DataFrame) -> DataFrame:
             (F.col("yes") / F.col("rows")).alias("yes_share"),
         )
     )
+
+
+def site_label_drift(encoded_with_site: DataFrame) -> DataFrame:
+    """Per site and UTC month of arrival: the heart-disease rate against the rate of all sites that month.
+
+    Input: accepted rows with site_id, received_at and heartDisease. Output:
+    site_id, month, rows, yes, rate, all_rate, rate_diff (rate - all_rate) and
+    z, the difference in standard errors of a share of ``rows`` drawn at the
+    all-site rate (null when that rate is 0 or 1). The rows are aggregated per
+    site and month first; only that small table is joined to the monthly
+    totals, so no raw row is shuffled twice.
+    """
+    per_site = encoded_with_site.groupBy("site_id", utc_month(F.col("received_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("heartDisease") == 1.0).alias("yes")
+    )
+    per_month = per_site.groupBy("month").agg(
+        (F.sum("yes") / F.sum("rows")).alias("all_rate")
+    )
+    rate = F.col("yes") / F.col("rows")
+    spread = F.sqrt(F.col("all_rate") * (1 - F.col("all_rate")) / F.col("rows"))
+    return per_site.join(per_month, "month").select(
+        "site_id",
+        "month",
+        "rows",
+        "yes",
+        rate.alias("rate"),
+        "all_rate",
+        (rate - F.col("all_rate")).alias("rate_diff"),
+        F.when(spread > 0, (rate - F.col("all_rate")) / spread).alias("z"),
+    )

@@ -162,6 +162,10 @@ def class_balance_by_site(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.class_balance_by_site(_encoded_lines(spark, folder, extra=("site_id",)))
 
 
+def site_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.site_label_drift(_encoded_lines(spark, folder, extra=("site_id", "received_at")))
+
+
 def prepare_and_profile(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.prepare_and_profile(
         spark,
@@ -427,6 +431,11 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.roc_curve(_logistic(spark, folder).scored, "label", "probability")
 
 
+def logistic_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    thresholds = [i / 20 for i in range(1, 20)]
+    return evaluation.threshold_sweep(_logistic(spark, folder).scored, thresholds)
+
+
 def logistic_report(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "logistic_report")
     run = _logistic(spark, folder, model_path=f"{out}/model")

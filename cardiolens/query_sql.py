@@ -566,6 +566,22 @@ SELECT site_id, date_trunc('month', received_at)::DATE AS month, count(*) AS lan
 FROM line_status GROUP BY ALL
 """
 
+SITE_LABEL_DRIFT_SQL = f"""
+WITH {LINE_STATUS_CTE},
+per_site AS (
+    SELECT site_id, date_trunc('month', received_at)::DATE AS month, count(*) AS rows,
+           count(*) FILTER (WHERE heartDisease = 1) AS yes
+    FROM accepted GROUP BY ALL
+),
+rated AS (
+    SELECT *, yes / rows::DOUBLE AS rate, sum(yes) OVER (PARTITION BY month) / sum(rows) OVER (PARTITION BY month) AS all_rate
+    FROM per_site
+)
+SELECT site_id, month, rows, yes, rate, all_rate, rate - all_rate AS rate_diff,
+       CASE WHEN all_rate > 0 AND all_rate < 1 THEN (rate - all_rate) / sqrt(all_rate * (1 - all_rate) / rows) END AS z
+FROM rated
+"""
+
 STREAM_REJECTS_BY_HOUR_SQL = f"""
 WITH {LINE_STATUS_CTE}
 SELECT site_id, date_trunc('hour', received_at) AS hour,
@@ -638,7 +654,7 @@ FROM files GROUP BY site_id
 """
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to its SQL statement, for every query that has one."""
     return {
         name.removesuffix("_SQL").lower(): sql

@@ -71,3 +71,20 @@ def test_auc_of_hard_predictions_is_mean_of_recall_and_specificity(spark):
     df = spark.createDataFrame(pairs, "label double, prediction double")
     auc = evaluation.area_under_roc(df, "label", "prediction").collect()[0].auc
     assert math.isclose(auc, (3 / 5 + 4 / 5) / 2)
+
+
+def test_threshold_sweep_matches_counting(spark):
+    rng = np.random.default_rng(9)
+    labels = rng.integers(0, 2, 500).astype(float)
+    scores = np.round(rng.random(500), 2)
+    df = spark.createDataFrame([(float(l), float(s)) for l, s in zip(labels, scores)], "label double, probability double")
+    ts = [0.0, 0.25, 0.5, 0.99, 1.0]
+    rows = {r.threshold: r for r in evaluation.threshold_sweep(df, ts).collect()}
+    assert sorted(rows) == ts
+    for t in ts:
+        pred = scores > t
+        want = (int(np.sum(pred & (labels == 1))), int(np.sum(~pred & (labels == 0))),
+                int(np.sum(pred & (labels == 0))), int(np.sum(~pred & (labels == 1))))
+        assert (rows[t].tp, rows[t].tn, rows[t].fp, rows[t].fn) == want
+    empty = spark.createDataFrame([], "label double, probability double")
+    assert [tuple(r)[1:5] for r in evaluation.threshold_sweep(empty, [0.5]).collect()] == [(0, 0, 0, 0)]

@@ -11,8 +11,10 @@ by (table, bucket); a bucket holding more than ``max_group`` training rows
 (say, many identical answer sets) is split into sub-blocks and its queries
 are copied to each, so no group grows with the data. The bucket width
 shrinks as the training set grows so that a bucket holds about
-``target_bucket`` training rows. A query with no candidate at all gets the
-training set's majority label.
+``target_bucket`` training rows. A query whose buckets hold fewer than k
+candidates (an outlier in a sparse region) is searched exactly instead, by the
+blocked exact search over all training rows, so every query gets its k
+neighbours.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.operators.neighbours import NEIGHBOUR_SCHEMA, _group_kernel, majority_vote
+from cardiolens.operators.neighbours import NEIGHBOUR_SCHEMA, _group_kernel, knn_neighbours, majority_vote
+from cardiolens.session import checkpointed
 
 
 def _projection(features: str, direction: list[float]):
@@ -99,9 +102,18 @@ def approx_knn_classify(
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
     )
-    votes = majority_vote(nearest).select(F.col("query_id").alias("id"), "prediction")
-    fallback = t.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
-    return q.select("id", "label").join(votes, "id", "left").select(
-        "id", "label", F.coalesce(F.col("prediction"), F.lit(float(fallback))).alias("prediction")
+    # Queries with a full candidate list; the others are searched exactly.
+    found_enough = checkpointed(
+        nearest.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n))
+        .select(F.col("query_id").alias("id"))
     )
+    short = q.join(found_enough, "id", "left_anti")
+    exact = knn_neighbours(short, t, k) if short.limit(1).count() else None
+    chosen = nearest.join(found_enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(
+        "query_id", "rank", "neighbour_id", "distance", "label"
+    )
+    if exact is not None:
+        chosen = chosen.unionByName(exact)
+    votes = majority_vote(chosen).select(F.col("query_id").alias("id"), "prediction")
+    return q.select("id", "label").join(votes, "id", "left")
 

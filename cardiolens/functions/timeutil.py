@@ -9,7 +9,7 @@ UTC.)
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -33,3 +33,21 @@ def utc_hour(ts: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """later minus earlier in hours, as a double."""
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(float(_MICROS_PER_HOUR))
+
+
+def utc_instant(ts: Column) -> Column:
+    """A UTC wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant it names.
+
+    Exact whatever the session time zone: the microseconds since the epoch
+    are counted on the wall clock, then read as an instant.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+
+
+def with_instants(df: DataFrame, columns) -> DataFrame:
+    """df with the named UTC wall-clock columns turned into instants (others unchanged)."""
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.select(
+        *[utc_instant(F.col(c)).alias(c) if c in columns and kinds[c] == "timestamp_ntz" else F.col(c) for c in df.columns]
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardiolens.operators import answers as ans
 from cardiolens.operators import evaluation, ingest, monitoring, neighbours, profiling, splits
 from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
+from cardiolens.functions.timeutil import with_instants
 from cardiolens.operators.encoding import encode_columns
 from cardiolens.plans import answer_store, incremental, prepare, reports
 from cardiolens.schema import FEATURES, FIELDS, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
@@ -126,7 +127,8 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_answers(spark: SparkSession, folder: str) -> DataFrame:
-    return _saved(ans.latest_answers(table(spark, folder, "survey_answers")), "latest_answers")
+    saved = _saved(ans.latest_answers(table(spark, folder, "survey_answers")), "latest_answers")
+    return with_instants(saved, ("submitted_at", "received_at"))
 
 
 def answer_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +149,7 @@ def read_survey_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _drop_redelivered(table(spark, folder, "survey_lines"))
+    return with_instants(_drop_redelivered(table(spark, folder, "survey_lines")), ("collected_at", "received_at"))
 
 
 def rejected_survey_lines(spark: SparkSession, folder: str) -> DataFrame:

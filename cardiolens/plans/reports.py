@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardiolens.operators.evaluation import area_under_roc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
-from cardiolens.operators.neighbours import knn_classify
+from cardiolens.operators.neighbours import knn_classify, standardize_features
 from cardiolens.operators.splits import split_exact, split_random
 from cardiolens.session import checkpointed
 
@@ -27,6 +27,19 @@ def knn_predictions(points: DataFrame, k: int = 21, test_fraction: float = 0.7)
     return knn_classify(test, train, k)
 
 
+def knn_report_standardized(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
+    """As knn_report, with every feature scaled by the train side's mean and sample deviation.
+
+    Unscaled distances are dominated by the widest columns (bmi, sleep, the
+    health-day counts); scaling gives every answer the same weight.
+    """
+    split = checkpointed(split_exact(points, "id", test_fraction))
+    test = split.where(F.col("split") == "test").drop("split")
+    train = split.where(F.col("split") == "train").drop("split")
+    train, test = standardize_features(train, test)
+    return binary_metrics(confusion_counts(knn_classify(test, train, k)))
+
+
 def knn_report(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
     """One row: tp, tn, fp, fn and the ten metrics of the exact-split k-NN classifier."""
     return binary_metrics(confusion_counts(knn_predictions(points, k, test_fraction)))

@@ -349,6 +349,10 @@ def knn_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.knn_report(_points(spark, folder))
 
 
+def knn_report_standardized(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.knn_report_standardized(_points(spark, folder))
+
+
 def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     test, train = _exact_sides(spark, folder)
     ks = list(range(1, 22, 2))

@@ -390,6 +390,24 @@ CONFUSION_COUNTS_SQL = f"{_KNN}, {COUNTS_FROM_PREDICTIONS} SELECT tp, tn, fp, fn
 
 KNN_REPORT_SQL = f"{_KNN}, {COUNTS_FROM_PREDICTIONS} {METRICS_SELECT}"
 
+_SCALED_V = "[v[1], " + ", ".join(
+    f"CASE WHEN s.d{i} > 0 THEN (v[{i}] - s.m{i}) / s.d{i} ELSE 0.0 END" for i in range(2, 19)
+) + "]"
+_TRAIN_MOMENTS = ", ".join(f"avg(v[{i}]) AS m{i}, stddev_samp(v[{i}]) AS d{i}" for i in range(2, 19))
+
+# The exact split with every feature scaled by the train side's mean and sample deviation.
+SCALED_SIDES_CTE = f"""
+_raw_sides AS (SELECT * FROM sides),
+_moments AS (SELECT {_TRAIN_MOMENTS} FROM _raw_sides WHERE split = 'train'),
+test AS (SELECT id, {_SCALED_V} AS v FROM _raw_sides, _moments s WHERE split = 'test'),
+train AS (SELECT id, {_SCALED_V} AS v FROM _raw_sides, _moments s WHERE split = 'train')
+"""
+
+KNN_REPORT_STANDARDIZED_SQL = (
+    f"WITH {POINTS_CTE}, {SIDES_CTE.split('test AS')[0].rstrip().rstrip(',')}, {SCALED_SIDES_CTE}, "
+    f"{NEIGHBOURS_CTE}, {COUNTS_FROM_PREDICTIONS} {METRICS_SELECT}"
+)
+
 KNN_K_SWEEP_SQL = f"""{_KNN},
 ks AS (SELECT k FROM range(1, 22, 2) r(k)),
 per_k AS (

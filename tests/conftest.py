@@ -7,15 +7,11 @@ table folders.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from cardiolens.session import local_session  # noqa: E402
+from cardiolens.session import local_session
 
 TABLES = ("survey_lines", "upload_files", "survey_answers", "encoded_parts", "codebook", "embeddings")
 

@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.functions.metrics import metric_columns
+from cardiolens.functions.metrics import metric_columns, ratio
 
 OUTCOMES = {"TP": (1.0, 1.0), "TN": (0.0, 0.0), "FP": (0.0, 1.0), "FN": (1.0, 0.0)}
 
@@ -100,14 +100,15 @@ def area_under_roc(df: DataFrame, label: str = "label", score: str = "probabilit
 
 def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
     """(threshold, tpr, fpr) for every distinct score t: shares of each class scoring >= t."""
-    ranked = cumulative_below(_score_counts(df, label, score), "score", ["pos", "neg"])
-    totals = ranked.agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    # The class totals are one row; attach them with a broadcast join on a constant key.
-    with_totals = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(totals.withColumn("_k", F.lit(1))), "_k")
-    return with_totals.select(
+    counts = _score_counts(df, label, score)
+    # The two class totals are one aggregated row: bring them to the driver as numbers.
+    totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    p, n = int(totals["p"] or 0), int(totals["n"] or 0)
+    ranked = cumulative_below(counts, "score", ["pos", "neg"])
+    return ranked.select(
         F.col("score").alias("threshold"),
-        F.coalesce(F.try_divide(F.col("_p") - F.col("pos_below"), F.col("_p").cast("double")), F.lit(0.0)).alias("tpr"),
-        F.coalesce(F.try_divide(F.col("_n") - F.col("neg_below"), F.col("_n").cast("double")), F.lit(0.0)).alias("fpr"),
+        ratio(F.lit(p) - F.col("pos_below"), F.lit(p)).alias("tpr"),
+        ratio(F.lit(n) - F.col("neg_below"), F.lit(n)).alias("fpr"),
     )
 
 

@@ -85,19 +85,21 @@ def preview_positives(scored: DataFrame, n: int = 50) -> DataFrame:
 
 
 def logistic_report(run: LogisticRun) -> DataFrame:
-    """One row: train_rows, test_rows, predicted_positives, auc_prediction, auc_score."""
-    sizes = run.train.agg(F.count(F.lit(1)).alias("train_rows"))
-    test_stats = run.scored.agg(
-        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("prediction") == 1.0).alias("predicted_positives")
+    """One row: train_rows, test_rows, predicted_positives, auc_prediction, auc_score.
+
+    Each figure is one aggregation; the five numbers are gathered on the
+    driver and returned as a one-row table.
+    """
+    train_rows = run.train.count()
+    stats = run.scored.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("positives")
+    ).first()
+    auc_p = area_under_roc(run.scored, "label", "prediction").first()["auc"]
+    auc_s = area_under_roc(run.scored, "label", "probability").first()["auc"]
+    schema = "train_rows bigint, test_rows bigint, predicted_positives bigint, auc_prediction double, auc_score double"
+    return run.scored.sparkSession.createDataFrame(
+        [(train_rows, stats["n"], stats["positives"], auc_p, auc_s)], schema
     )
-    auc_p = area_under_roc(run.scored, "label", "prediction").withColumnRenamed("auc", "auc_prediction")
-    auc_s = area_under_roc(run.scored, "label", "probability").withColumnRenamed("auc", "auc_score")
-    # Each side is a single aggregated row; a constant-key broadcast join stitches them together.
-    one = F.lit(1).alias("_k")
-    out = sizes.select("*", one)
-    for part in (test_stats, auc_p, auc_s):
-        out = out.join(F.broadcast(part.select("*", one)), "_k")
-    return out.select("train_rows", "test_rows", "predicted_positives", "auc_prediction", "auc_score")
 
 
 def model_comparison(spark: SparkSession, points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
@@ -111,10 +113,12 @@ def model_comparison(spark: SparkSession, points: DataFrame, k: int = 21, test_f
     parts = []
     for name, preds in (("knn", knn), ("logistic", logit)):
         metrics = binary_metrics(confusion_counts(preds)).select("tp", "tn", "fp", "fn", "accuracy", "mcc")
-        auc = area_under_roc(preds, "label", "prediction")
+        # One number per model: attached as a literal rather than joined.
+        auc = area_under_roc(preds, "label", "prediction").first()["auc"]
         parts.append(
-            metrics.withColumn("_k", F.lit(1))
-            .join(F.broadcast(auc.withColumn("_k", F.lit(1))), "_k")
-            .select(F.lit(name).alias("model"), "tp", "tn", "fp", "fn", "accuracy", "mcc", "auc")
+            metrics.select(
+                F.lit(name).alias("model"), "tp", "tn", "fp", "fn", "accuracy", "mcc",
+                F.lit(auc).cast("double").alias("auc"),
+            )
         )
     return parts[0].unionByName(parts[1])

@@ -33,17 +33,26 @@ def local_session(cores: int | str = "*", app: str = "cardiolens", extra: dict |
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved outputs of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
+        master = (sc.master if sc is not None else "") or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that persist data")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardiolens-"))
-        root = spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardiolens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -60,7 +69,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     and a lost executor costs a re-read, not a recomputation from the source.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/blocks")
     return df.checkpoint(eager=True)

@@ -69,16 +69,21 @@ def histograms(
     df: DataFrame,
     bins: Mapping[str, int] = HISTOGRAM_BINS,
     closed: str = "right",
+    ranges: Mapping[str, tuple[float | None, float | None]] | None = None,
 ) -> DataFrame:
     """Equal-width histograms of several columns in one long table.
 
     Rows (feature, bin, lower, upper, count) for every bin of every column, empty
-    bins included; counts of one column sum to its non-null values.
+    bins included; counts of one column sum to its non-null values. ``ranges``
+    (column -> (min, max)) may come from an aggregation the caller already ran;
+    otherwise one pass finds them.
     """
     spark = df.sparkSession
     names = list(bins)
-    ranges = df.agg(*[x for n in names for x in (F.min(n), F.max(n))]).first()
-    edges = {n: bin_edges(ranges[2 * i], ranges[2 * i + 1], bins[n]) for i, n in enumerate(names)}
+    if ranges is None:
+        found = df.agg(*[x for n in names for x in (F.min(n), F.max(n))]).first()
+        ranges = {n: (found[2 * i], found[2 * i + 1]) for i, n in enumerate(names)}
+    edges = {n: bin_edges(ranges[n][0], ranges[n][1], bins[n]) for n in names}
     grid = [
         (n, b, edges[n][b], edges[n][b + 1], 0)
         for n in names
@@ -106,6 +111,11 @@ def histogram(df: DataFrame, feature: str, bins: int, closed: str = "right") ->
     return histograms(df, {feature: bins}, closed)
 
 
+def class_balance_of_counts(spark, rows: int, yes: int) -> DataFrame:
+    """The class balance table from counts already aggregated: ('Yes', yes) and ('No', rows - yes)."""
+    return spark.createDataFrame([("Yes", int(yes)), ("No", int(rows) - int(yes))], "class string, count bigint")
+
+
 def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Rows ('Yes', positives) and ('No', all minus positives); both always present."""
     agg = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1.0).alias("yes"))
@@ -119,7 +129,12 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
+def pearson_matrix(
+    df: DataFrame,
+    columns: Sequence[str],
+    means: Mapping[str, float | None] | None = None,
+    materialize: bool = True,
+) -> list[list[float | None]]:
     """Pearson correlations of the columns over rows where all are non-null (null where undefined).
 
     Two passes: the column means (one aggregation), then MLlib's correlation
@@ -128,18 +143,17 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> list[list[float | N
     Centring first keeps the one-pass covariance accurate however large the
     values. Only the k x k matrix reaches the driver. A correlation is null
     when either column is constant or there are fewer than two rows.
+
+    ``means`` (over the complete rows, with the row count under ``"_n"``) may
+    come from an aggregation the caller already ran, saving the first pass.
+    ``materialize=False`` skips saving the input first, for input that is
+    already a stored table.
     """
     k = len(columns)
-    complete = F.lit(True)
-    for c in columns:
-        complete = complete & F.col(c).isNotNull()
-    # Both passes read the complete rows; materialise them once rather than re-running the input plan.
-    # The flag is filtered after materialising: a filter on the input plan would be pushed below its
-    # projection and repeat the parse of every column inside the predicate.
-    flagged = checkpointed(df.select(*[F.col(c).cast("double").alias(c) for c in columns], complete.alias("_ok")))
-    values = flagged.where(F.col("_ok")).drop("_ok")
-    means = values.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in columns]).first()
-    if means is None or means["_n"] < 2:
+    values = complete_rows(df, columns, materialize)
+    if means is None:
+        means = values.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in columns]).first()
+    if means is None or (means["_n"] or 0) < 2:
         return [[None] * k for _ in range(k)]
     centred = values.select(*[(F.col(c) - F.lit(float(means[c]))).alias(c) for c in columns])
     vectors = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(centred).select("_v")
@@ -152,6 +166,30 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str]) -> list[list[float | N
     return matrix
 
 
+def complete_rows(df: DataFrame, columns: Sequence[str], materialize: bool = True) -> DataFrame:
+    """The columns as doubles, over rows where none is null.
+
+    With ``materialize`` the rows are saved once (they feed two passes). The
+    completeness flag is filtered after saving: a filter on a parsed input
+    would be pushed below the parse and repeat it inside the predicate.
+    """
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    flagged = df.select(*[F.col(c).cast("double").alias(c) for c in columns], complete.alias("_ok"))
+    if materialize:
+        flagged = checkpointed(flagged)
+    return flagged.where(F.col("_ok")).drop("_ok")
+
+
+def complete_means(columns: Sequence[str]) -> list[Column]:
+    """Aggregates giving "_n" (rows with no null among the columns) and each column's mean over them."""
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    return [F.count_if(complete).alias("_n"), *[F.avg(F.when(complete, F.col(c))).alias(c) for c in columns]]
+
+
 _CORRELATION_SCHEMA = T.StructType(
     [
         T.StructField("a", T.StringType(), False),
@@ -161,14 +199,21 @@ _CORRELATION_SCHEMA = T.StructType(
 )
 
 
-def label_correlations(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:
+def label_correlations(
+    df: DataFrame,
+    label: str = LABEL,
+    features: Sequence[str] = FEATURES,
+    means: Mapping[str, float | None] | None = None,
+    materialize: bool = True,
+) -> DataFrame:
     """(feature, position, correlation) of the label with each feature, in field order.
 
     The correlation is population covariance over the product of population
     deviations (the same value as the sample form); null when either deviation
-    is 0 or there are fewer than two rows.
+    is 0 or there are fewer than two rows. ``means`` and ``materialize`` are
+    passed to ``pearson_matrix``.
     """
-    m = pearson_matrix(df, [label, *features])
+    m = pearson_matrix(df, [label, *features], means, materialize)
     rows = [(f, i + 1, m[0][i + 1]) for i, f in enumerate(features)]
     schema = "feature string, position int, correlation double"
     return df.sparkSession.createDataFrame(rows, schema)

@@ -68,10 +68,24 @@ def prepare_and_profile(
         classified.unpersist()
     encoded = spark.read.parquet(f"{out}/encoded")
     encoded_text(encoded).select("line").write.mode("overwrite").text(f"{out}/encoded_text")
-    profiling.histograms(encoded, HISTOGRAM_BINS).write.mode("overwrite").parquet(f"{out}/histograms")
+    # One pass over the saved table gives what every profile needs first: class counts, the
+    # histogram ranges and the column means behind the correlations.
+    stats = encoded.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col(FIELDS[0]) == 1.0).alias("_yes"),
+        *[x for c in HISTOGRAM_BINS for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))],
+        *profiling.complete_means(FIELDS),
+    ).first()
+    ranges = {c: (stats[f"_lo_{c}"], stats[f"_hi_{c}"]) for c in HISTOGRAM_BINS}
+    profiling.histograms(encoded, HISTOGRAM_BINS, ranges=ranges).write.mode("overwrite").parquet(f"{out}/histograms")
     hists = spark.read.parquet(f"{out}/histograms")
     for column, name in HIST_OUTPUTS.items():
         hists.where(F.col("feature") == column).write.mode("overwrite").parquet(f"{out}/{name}")
-    profiling.class_balance(encoded).write.mode("overwrite").parquet(f"{out}/class_balance")
-    profiling.label_correlations(encoded).write.mode("overwrite").parquet(f"{out}/label_correlations")
+    profiling.class_balance_of_counts(spark, stats["_rows"], stats["_yes"]).write.mode("overwrite").parquet(
+        f"{out}/class_balance"
+    )
+    # The saved table is already stored: no need to materialise it again for the correlations.
+    profiling.label_correlations(encoded, means=stats.asDict(), materialize=False).write.mode("overwrite").parquet(
+        f"{out}/label_correlations"
+    )
     return encoded

@@ -31,3 +31,35 @@ def test_logistic_report_counts_add_up(spark, small):
     scored = queries.score_logistic(spark, small)
     assert scored.count() == report.test_rows
     assert scored.where("prediction = 1.0").count() == report.predicted_positives
+
+
+def test_prepared_profiles_equal_the_profile_operators(spark, small):
+    import tempfile
+
+    from cardiolens.operators import profiling
+    from cardiolens.plans.prepare import HIST_OUTPUTS, prepare_and_profile
+    from cardiolens.schema import HISTOGRAM_BINS
+    from cardiolens.sources.tables import table
+    from frames import differences
+
+    out = tempfile.mkdtemp(prefix="prepared-")
+    encoded = prepare_and_profile(
+        spark, table(spark, small, "survey_lines"), table(spark, small, "upload_files"),
+        table(spark, small, "codebook"), out,
+    )
+    def read(name):
+        return spark.read.parquet(f"{out}/{name}").toPandas()
+
+    assert differences(read("class_balance"), profiling.class_balance(encoded).toPandas()) == []
+    assert differences(read("label_correlations"), profiling.label_correlations(encoded).toPandas(), rel=1e-9) == []
+    assert differences(read("histograms"), profiling.histograms(encoded, HISTOGRAM_BINS).toPandas()) == []
+    for column, name in HIST_OUTPUTS.items():
+        want = profiling.histogram(encoded, column, HISTOGRAM_BINS[column]).toPandas()
+        assert differences(read(name), want) == []
+    # A second run over the same input replaces the files with the same table.
+    first = encoded.toPandas()
+    again = prepare_and_profile(
+        spark, table(spark, small, "survey_lines"), table(spark, small, "upload_files"),
+        table(spark, small, "codebook"), out,
+    )
+    assert differences(again.toPandas(), first) == []

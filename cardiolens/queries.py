@@ -18,7 +18,7 @@ from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
 from cardiolens.functions.timeutil import with_instants
 from cardiolens.operators.encoding import encode_columns
 from cardiolens.plans import answer_store, incremental, prepare, reports
-from cardiolens.schema import FEATURES, FIELDS, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
+from cardiolens.schema import FEATURES, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
 from cardiolens.session import checkpointed, work_path
 from cardiolens.sources import encoded_text as etext
 from cardiolens.sources.codebook import Codebook

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bpe, langid, licenses, token_files, url_filter, warc
+from cardiolens.llm import bpe, langid, licenses, ngram_join, token_files, url_filter, warc
 from cardiolens.sources.tables import table
 
 
@@ -53,3 +53,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return licenses.scan_licences(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share three quarters of their five-word shingles."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))

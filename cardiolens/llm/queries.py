@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bpe, langid, licenses, ngram_join, token_files, url_filter, warc
+from cardiolens.llm import bpe, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
 from cardiolens.sources.tables import table
 
 
@@ -58,3 +58,8 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share three quarters of their five-word shingles."""
     return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 50 words and more that an earlier document has."""
+    return substring_dedup.remove_repeats(table(spark, folder, "documents"))

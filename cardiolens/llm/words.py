@@ -96,15 +96,26 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.raw, self.starts, self.ends)
 
+    def joined(self, keep: np.ndarray | None = None) -> Iterator[memoryview]:
+        """Each row's words, or those marked in keep, joined by single spaces."""
+        keep = np.ones(len(self), bool) if keep is None else keep
+        size = (self.ends - self.starts + 1)[keep]
+        stops = np.cumsum(size)
+        data = np.append(self.raw, np.uint8(0x20))[ragged(self.starts[keep], size)]
+        data[stops - 1] = 0x20
+        at = np.concatenate([[0], stops])[np.concatenate([[0], np.cumsum(keep)])[self.first]].tolist()
+        whole = memoryview(data.tobytes())
+        return (whole[a : max(a, b - 1)] for a, b in zip(at[:-1], at[1:], strict=True))
+
     def word(self, i: int) -> str:
         return self.raw[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def span_hasher(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives a 64-bit hash of each byte range; equal bytes have equal hashes wherever they stand."""
-    power, inverse = _power_tables(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[raw] * power[: len(raw)], out=sums[1:])
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives a 64-bit hash of each range of bytes or 64-bit values; equal content has equal hashes wherever it stands."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((_BYTE_VALUES[values] if values.dtype == np.uint8 else values) * power[: len(values)], out=sums[1:])
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bpe, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
+from cardiolens.llm import bpe, decontamination, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
 from cardiolens.sources.tables import table
 
 
@@ -63,3 +63,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages of 50 words and more that an earlier document has."""
     return substring_dedup.remove_repeats(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, and which."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

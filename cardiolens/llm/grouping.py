@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.session import checkpointed
+from cardiolens.session import checkpointed, work_path
 
 
 def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
@@ -66,3 +66,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """df written to the shared folder once and read back.
+
+    Spark then knows its true size when it plans a join, so a small result is
+    broadcast (up to spark.sql.autoBroadcastJoinThreshold) and the other side stays where it is.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,16 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bpe, decontamination, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
+from cardiolens.llm import bpe, decontamination, fingerprints, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
 from cardiolens.sources.tables import table
 
 
-def tokenizer_source(name: str, folder: str | None = None) -> str:
-    """Text of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def tokenizer_source(name: str, folder: str | None = None) -> str:
+    return tokenizer_bytes(name, folder).decode()
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token-id files, read back: place, length and checksum of each."""
     return token_files.token_file_index(table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"))
@@ -45,8 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model fitted to four fifths of the labelled ones; held_out marks the rest."""
     docs = table(spark, folder, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        model = langid.train(docs.where(~held_out), f.read())
+    model = langid.train(docs.where(~held_out), tokenizer_bytes("piece_bpe_32k.model"))
     return langid.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -68,3 +71,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, with how alike they are."""
+    return fingerprints.edited_fingerprints(table(spark, folder, "documents"))

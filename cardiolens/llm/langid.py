@@ -173,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 words, width = Words(piece["text"]), len(own.languages) + 1
                 at, _ = scores(words.raw, words.starts, words.ends)
                 total = np.zeros((len(words) + 1, width))
-                np.cumsum(scores.values.reshape(-1, width)[at // width], axis=0, dtype=np.float64, out=total[1:])
+                np.cumsum(scores.values[: scores.used].reshape(-1, width)[at // width], axis=0, dtype=np.float64, out=total[1:])
                 total = total[words.first[1:]] - total[words.first[:-1]]
                 logs, letters = total[:, :-1], total[:, -1] > 0.5
                 share = np.exp(logs - logs.max(1, keepdims=True))

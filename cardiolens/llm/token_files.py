@@ -146,10 +146,18 @@ class Shard:
 class ByteLevelEncoder:
     """Whole texts to ids with a byte-level tokenizer file, encoding each distinct piece once.
 
-    A pre-token always begins at a space that a non-blank character follows, so
-    texts are cut there; the pieces' ids, one after another, are the text's ids.
+    Texts are cut where a pre-token always begins: at a space that a non-blank
+    character follows, at a stop or comma after a letter, and around a single line
+    break. The pieces' ids, one after another, are the text's ids.
     """
 
+    STOPS, ASCII_LETTERS = np.zeros(256, bool), np.zeros(256, bool)
+    STOPS[list(b",.;:!?")] = True
+    ASCII_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+    #: First bytes of characters that may be blank.
+    MAYBE_BLANK = np.zeros(256, bool)
+    MAYBE_BLANK[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
@@ -165,7 +173,7 @@ class ByteLevelEncoder:
 
     def _make(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that begin with a space are encoded as one text and told apart by their tokens' bytes."""
-        joined = np.array([p[:1] == b" " and p[1:2] > b" " and p[1:2] not in (b"\xc2", b"\xe1", b"\xe2", b"\xe3") for p in pieces])
+        joined = np.array([len(p) > 1 and p[0] == 0x20 and not self.MAYBE_BLANK[p[1]] for p in pieces], bool)
         order = np.argsort(~joined, kind="stable")
         own = [pieces[i] for i in order.tolist()]
         n = int(joined.sum())
@@ -182,8 +190,11 @@ class ByteLevelEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids one after another, and the number of each row."""
         raw, rows = buffers(texts)
-        after = np.append(raw[1:], 0)
-        cut = (raw == 0x20) & (after > 0x20) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
+        solid = np.append(~self.MAYBE_BLANK[raw[1:]], False)
+        before = np.append(np.uint8(0), raw[:-1]) if len(raw) else raw
+        line = (raw == 0x0A) & solid & (before > 0x20) & (before < 0x80)
+        cut = ((raw == 0x20) & solid) | (self.STOPS[raw] & self.ASCII_LETTERS[before]) | line
+        cut[1:] |= line[:-1]
         cut[rows[:-1][np.diff(rows) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(raw))[: len(starts)]

@@ -144,34 +144,42 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordTable:
     """Values worked out once per distinct word and kept for a worker's later batches.
 
-    make(words: list[bytes]) returns (flat values, length per word). The table
-    is emptied when it passes `most` words, so a task's memory stays bounded.
+    make(words: list[bytes]) returns (flat values, length per word). Words are
+    kept in the slot that their hash names; a later word may take the slot, and
+    the earlier one is then worked out again. The values are dropped when they
+    pass `most`, so a task's memory stays bounded.
     """
 
-    def __init__(self, make: Callable, dtype, most: int = 2_000_000):
-        self.make, self.dtype, self.most = make, dtype, most
-        self._clear()
+    SLOTS = 1 << 21
 
-    def _clear(self) -> None:
-        self.keys, self.at, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.values = np.zeros(0, self.dtype)
+    def __init__(self, make: Callable, dtype, most: int = 16_000_000):
+        self.make, self.most = make, most
+        self.keys = np.zeros(self.SLOTS, np.uint64)
+        self.at, self.size = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)
+        self.values, self.used = np.zeros(1 << 20, dtype), 0
+
+    def _keep(self, flat: np.ndarray) -> int:
+        """Append values and return where they begin."""
+        start, self.used = self.used, self.used + len(flat)
+        if self.used > len(self.values):
+            self.values = np.concatenate([self.values, np.zeros(max(len(flat), len(self.values) // 2), self.values.dtype)])
+        self.values[start : self.used] = flat
+        return start
 
     def __call__(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(start, length) in self.values for every byte range."""
-        own, sample, back = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) + len(own) > self.most:
-            self._clear()
-        place = np.searchsorted(self.keys, own)
-        new = np.ones(len(own), bool) if not len(self.keys) else self.keys[np.minimum(place, len(self.keys) - 1)] != own
-        if new.any():
+        """(start, length) in self.values for every byte range; they hold until the next call."""
+        if self.used > self.most:
+            self.keys[:], self.used = 0, 0
+        hashes = span_hashes(raw, starts, ends)
+        slot = (hashes & np.uint64(self.SLOTS - 1)).astype(np.int64)
+        at, size = self.at[slot].astype(np.int64), self.size[slot].astype(np.int64)
+        missing = np.flatnonzero(self.keys[slot] != hashes)
+        if len(missing):
+            _, sample, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new = missing[sample]
             data = raw.tobytes()
-            words = [data[a:b] for a, b in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)]
-            flat, size = self.make(words)
-            at = len(self.values) + np.cumsum(size) - size
-            self.values = np.concatenate([self.values, np.asarray(flat, self.dtype)])
-            self.keys, order = np.concatenate([self.keys, own[new]]), None
-            order = np.argsort(self.keys, kind="stable")
-            self.keys = self.keys[order]
-            self.at, self.size = np.concatenate([self.at, at])[order], np.concatenate([self.size, size])[order]
-            place = np.searchsorted(self.keys, own)
-        return self.at[place][back], self.size[place][back]
+            flat, length = self.make([data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            begin = self._keep(flat) + np.cumsum(length) - length
+            at[missing], size[missing] = begin[back], length[back]
+            self.keys[slot[new]], self.at[slot[new]], self.size[slot[new]] = hashes[new], begin, length
+        return at, size

@@ -12,9 +12,8 @@ by (table, bucket); a bucket holding more than ``max_group`` training rows
 are copied to each, so no group grows with the data. The bucket width
 shrinks as the training set grows so that a bucket holds about
 ``target_bucket`` training rows. A query whose buckets hold fewer than k
-candidates (an outlier in a sparse region) is searched exactly instead, by the
-blocked exact search over all training rows, so every query gets its k
-neighbours.
+candidates (an outlier in a sparse region) is searched again in wider buckets,
+so every query gets its k neighbours.
 """
 
 from __future__ import annotations
@@ -23,10 +22,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.operators.neighbours import NEIGHBOUR_SCHEMA, _group_kernel, knn_neighbours, majority_vote
+from cardiolens.operators.neighbours import NEIGHBOUR_SCHEMA, _group_kernel, knn_classify, majority_vote
 from cardiolens.session import checkpointed
 
 
+#: A query with too few candidates is searched again in buckets this many times as large.
+WIDEN = 8
+
+
 def _projection(features: str, direction: list[float]):
     weights = F.array(*[F.lit(float(w)) for w in direction])
     return F.aggregate(F.zip_with(F.col(features), weights, lambda x, w: x * w), F.lit(0.0), lambda a, v: a + v)
@@ -80,14 +83,19 @@ def approx_knn_classify(
     sizes = t_keys.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_chunks", F.ceil(F.col("_n") / F.lit(max_group)).cast("int")
     )
+    # Queries of a full bucket are split too, so a group is at most max_group rows of either side.
+    asked = q_keys.groupBy("tbl", "bucket").agg(F.ceil(F.count(F.lit(1)) / F.lit(max_group)).cast("int").alias("_parts"))
+    sizes = sizes.join(asked, ["tbl", "bucket"])
     t_side = (
         t_keys.join(sizes, ["tbl", "bucket"])
-        .withColumn("_sub", F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        .withColumn("_sub", (F.col("_part") * F.col("_chunks") + F.pmod(F.xxhash64("id"), F.col("_chunks"))).cast("int"))
         .select("id", "features", "label", "tbl", "bucket", "_sub", F.lit(1).alias("_side"))
     )
     q_side = (
         q_keys.join(sizes, ["tbl", "bucket"])
-        .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
+        .withColumn("_sub", (F.pmod(F.xxhash64("id"), F.col("_parts")) * F.col("_chunks") + F.col("_chunk")).cast("int"))
         .select("id", "features", F.lit(None).cast("double").alias("label"), "tbl", "bucket", "_sub",
                 F.lit(0).alias("_side"))
     )
@@ -102,18 +110,22 @@ def approx_knn_classify(
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
     )
-    # Queries with a full candidate list; the others are searched exactly.
+    # Queries with a full candidate list; the others are searched again in wider buckets.
     found_enough = checkpointed(
         nearest.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n))
         .select(F.col("query_id").alias("id"))
     )
     short = q.join(found_enough, "id", "left_anti")
-    exact = knn_neighbours(short, t, k) if short.limit(1).count() else None
     chosen = nearest.join(found_enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(
         "query_id", "rank", "neighbour_id", "distance", "label"
     )
-    if exact is not None:
-        chosen = chosen.unionByName(exact)
     votes = majority_vote(chosen).select(F.col("query_id").alias("id"), "prediction")
-    return q.select("id", "label").join(votes, "id", "left")
+    found = q.select("id", "label").join(votes, "id")
+    if short.isEmpty():
+        return found
+    if WIDEN * target_bucket < n:
+        rest = approx_knn_classify(short, t, k, tables, projections, WIDEN * target_bucket, max_group, seed)
+    else:  # buckets as wide as the training rows: few queries come this far
+        rest = knn_classify(short, t, k)
+    return found.unionByName(rest.select(found.columns))
 

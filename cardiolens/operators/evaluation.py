@@ -65,7 +65,7 @@ def cumulative_below(
     qs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, qs, 10 * buckets)).first()[0] or []
     inner = sorted({float(b) for b in bounds if b is not None and b == b and abs(b) != float("inf")})
-    splits = [float("-inf"), *inner, float("inf")]
+    splits = [float("-inf"), *(inner or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket", handleInvalid="keep").transform(df)
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,16 +88,27 @@ def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def area_under_roc(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
     """One row (auc): P(positive's score > negative's), ties counting half; null for one class."""
-    ranked = cumulative_below(_score_counts(df, label, score), "score", ["pos", "neg"])
+    return area_under_counts(_score_counts(df, label, score))
+
+
+def area_under_counts(counts: DataFrame) -> DataFrame:
+    """The same from the positives (pos) and negatives (neg) of every distinct score."""
+    ranked = cumulative_below(counts, "score", ["pos", "neg"])
     agg = ranked.agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / F.col("_p").cast("double") / F.col("_n"))
     return agg.select(auc.cast("double").alias("auc"))
 
 
+def binary_auc(counts) -> float | None:
+    """Area under ROC of 0/1 predictions from their confusion counts: (recall + specificity) / 2; None for one class."""
+    positives, negatives = counts["tp"] + counts["fn"], counts["tn"] + counts["fp"]
+    return (counts["tp"] / positives + counts["tn"] / negatives) / 2 if positives and negatives else None
+
+
 def roc_curve(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
     """(threshold, tpr, fpr) for every distinct score t: shares of each class scoring >= t."""
     counts = _score_counts(df, label, score)

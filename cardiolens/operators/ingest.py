@@ -63,7 +63,7 @@ def accepted_rows(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Quarantine: lines dropped for their field count or failing encoding, with the reason."""
     reason = F.when(F.col("status") == "dropped", F.lit("field_count")).otherwise(F.col("error_reason"))
     return classified.where(F.col("status").isin("dropped", "error")).select(
@@ -74,6 +74,7 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(F.col("status") == "error", F.col("error_column")).alias("column"),
         F.when(F.col("status") == "error", F.col("error_value")).alias("value"),
+        *extra,
     )
 
 

@@ -182,14 +182,6 @@ def complete_rows(df: DataFrame, columns: Sequence[str], materialize: bool = Tru
     return flagged.where(F.col("_ok")).drop("_ok")
 
 
-def complete_means(columns: Sequence[str]) -> list[Column]:
-    """Aggregates giving "_n" (rows with no null among the columns) and each column's mean over them."""
-    complete = F.lit(True)
-    for c in columns:
-        complete = complete & F.col(c).isNotNull()
-    return [F.count_if(complete).alias("_n"), *[F.avg(F.when(complete, F.col(c))).alias(c) for c in columns]]
-
-
 _CORRELATION_SCHEMA = T.StructType(
     [
         T.StructField("a", T.StringType(), False),
@@ -199,24 +191,22 @@ _CORRELATION_SCHEMA = T.StructType(
 )
 
 
-def label_correlations(
-    df: DataFrame,
-    label: str = LABEL,
-    features: Sequence[str] = FEATURES,
-    means: Mapping[str, float | None] | None = None,
-    materialize: bool = True,
-) -> DataFrame:
+def label_correlations(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:
     """(feature, position, correlation) of the label with each feature, in field order.
 
-    The correlation is population covariance over the product of population
+    One aggregation over the rows where every column is present. The
+    correlation is population covariance over the product of population
     deviations (the same value as the sample form); null when either deviation
-    is 0 or there are fewer than two rows. ``means`` and ``materialize`` are
-    passed to ``pearson_matrix``.
+    is 0 or there are fewer than two rows.
     """
-    m = pearson_matrix(df, [label, *features], means, materialize)
-    rows = [(f, i + 1, m[0][i + 1]) for i, f in enumerate(features)]
-    schema = "feature string, position int, correlation double"
-    return df.sparkSession.createDataFrame(rows, schema)
+    columns = [label, *features]
+    complete = F.forall(F.array(*[F.col(c).isNotNull() for c in columns]), lambda x: x)
+    rows = df.select(F.when(complete, F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).alias("r"))
+    value = {c: F.col("r").getField(c) for c in columns}
+    totals = rows.agg(*[F.stddev_pop(value[c]).alias(c) for c in columns], *[F.covar_pop(value[label], value[f]).alias(f"{f}__with") for f in features])
+    spread = lambda f: F.col(label) * F.col(f)
+    out = [F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"), F.when(spread(f) > 0, F.col(f"{f}__with") / spread(f)).alias("correlation")) for i, f in enumerate(features, 1)]
+    return totals.select(F.inline(F.array(*out)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cardiolens.operators.answers import encode_answers, encoding_errors
 from cardiolens.schema import FIELDS
+from cardiolens.session import read_if_there
 from cardiolens.sources.codebook import Codebook
 from cardiolens.sources.tables import distinct_answers, latest_by_key
 
@@ -51,16 +52,24 @@ class AnswerStore:
         return batch_id
 
     def _log(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/log").drop("batch")
+        """Batches not yet folded into a snapshot, and the last snapshot."""
+        log = self.spark.read.option("basePath", f"{self.root}/log").parquet(f"{self.root}/log")
+        folded = read_if_there(self.spark, f"{self.root}/folded")
+        if folded is not None:
+            done = [r[0] for r in folded.select("name").distinct().collect()]
+            log = log.where(~F.col("batch").cast("string").isin(done))
+        return log
 
     def current(self) -> DataFrame:
         """One row per respondent whose newest version encodes: response_id, version and the 18 codes."""
-        newest = latest_by_key(self._log(), "response_id", "version")
+        newest = latest_by_key(self._log().drop("batch"), "response_id", "version")
         return newest.where(F.col("valid")).select("response_id", "version", *FIELDS)
 
     def compact(self) -> str:
-        """Fold the whole log into one batch folder; returns its id. Old folders are left for the caller."""
-        folded = latest_by_key(self._log(), "response_id", "version")
+        """Fold the log into one snapshot; returns its id. Reads skip the folded batches, whose folders are left for the caller."""
+        log = self._log()
+        done = log.select(F.col("batch").cast("string").alias("name")).distinct().collect()
         batch_id = f"compacted-{uuid.uuid4().hex}"
-        folded.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
+        latest_by_key(log.drop("batch"), "response_id", "version").write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
+        self.spark.createDataFrame(done, "name string").write.parquet(f"{self.root}/folded/by={batch_id}")
         return batch_id

@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardiolens.operators.ingest import classify_lines, rejected_lines
 from cardiolens.schema import FIELDS
+from cardiolens.session import read_if_there, stored
 from cardiolens.sources.codebook import Codebook
 
 
@@ -34,10 +34,7 @@ class IncrementalIngest:
         self.codebook = codebook if isinstance(codebook, Codebook) else Codebook.from_table(codebook)
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, f"{self.root}/{name}")
 
     def committed(self) -> tuple[int, object]:
         """(runs committed, high-water mark or None)."""
@@ -55,9 +52,11 @@ class IncrementalIngest:
         new = lines
         if mark is not None:
             new = new.where(F.col("received_at") > F.lit(mark).cast(kind))
-        if until is not None:
-            new = new.where(F.col("received_at") <= F.lit(until).cast(kind))
-        classified = classify_lines(new, manifest, self.codebook)
+        # The new mark is fixed before anything is read, so lines that land meanwhile belong to the next run.
+        high = until or new.agg(F.max("received_at").cast("string").alias("hw")).first()["hw"] or mark
+        if high is not None:
+            new = new.where(F.col("received_at") <= F.lit(high).cast(kind))
+        classified = stored(classify_lines(new, manifest, self.codebook), "classified-lines")
         accepted = classified.where(F.col("status") == "accepted").select(
             F.col("line_id").alias("id"), "batch_id", "line_no", *FIELDS
         )
@@ -67,10 +66,11 @@ class IncrementalIngest:
             existing = target.select("batch_id", "line_no").join(touched, "batch_id", "left_semi")
             accepted = accepted.join(existing, ["batch_id", "line_no"], "left_anti")
         accepted.write.mode("append").parquet(f"{self.root}/encoded")
-        rejected_lines(classified).write.mode("overwrite").parquet(f"{self.root}/quarantine/run={run}")
-        high = new.agg(F.max("received_at").cast("string").alias("hw")).first()["hw"]
-        if high is None:
-            high = mark
+        rejected = rejected_lines(classified)
+        earlier = self._read("quarantine")
+        if earlier is not None:  # a bad line delivered again is already there
+            rejected = rejected.join(earlier.where(F.col("run") < run).select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+        rejected.write.mode("overwrite").parquet(f"{self.root}/quarantine/run={run}")
         if high is not None:
             self.spark.createDataFrame([(run, high)], "run int, high_water string").write.mode(
                 "overwrite"

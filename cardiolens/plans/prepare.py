@@ -16,13 +16,13 @@ re-running the ingest.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import profiling
 from cardiolens.operators.ingest import accepted_rows, classify_lines, rejected_lines
 from cardiolens.schema import FIELDS, HISTOGRAM_BINS
+from cardiolens.session import stored
 from cardiolens.sources.codebook import Codebook
 
 HIST_OUTPUTS = {
@@ -60,21 +60,16 @@ def prepare_and_profile(
     """Run the whole preparation job and return the saved encoded table."""
     cb = codebook if isinstance(codebook, Codebook) else Codebook.from_table(codebook)
     out = out_dir.rstrip("/")
-    classified = classify_lines(lines, manifest, cb).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted_rows(classified).write.mode("overwrite").parquet(f"{out}/encoded")
-        rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
-    finally:
-        classified.unpersist()
+    classified = stored(classify_lines(lines, manifest, cb), "classified-lines")
+    accepted_rows(classified).write.mode("overwrite").parquet(f"{out}/encoded")
+    rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
     encoded = spark.read.parquet(f"{out}/encoded")
     encoded_text(encoded).select("line").write.mode("overwrite").text(f"{out}/encoded_text")
-    # One pass over the saved table gives what every profile needs first: class counts, the
-    # histogram ranges and the column means behind the correlations.
+    # One pass over the saved table gives the class counts and the histogram ranges.
     stats = encoded.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(FIELDS[0]) == 1.0).alias("_yes"),
         *[x for c in HISTOGRAM_BINS for x in (F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))],
-        *profiling.complete_means(FIELDS),
     ).first()
     ranges = {c: (stats[f"_lo_{c}"], stats[f"_hi_{c}"]) for c in HISTOGRAM_BINS}
     profiling.histograms(encoded, HISTOGRAM_BINS, ranges=ranges).write.mode("overwrite").parquet(f"{out}/histograms")
@@ -84,8 +79,7 @@ def prepare_and_profile(
     profiling.class_balance_of_counts(spark, stats["_rows"], stats["_yes"]).write.mode("overwrite").parquet(
         f"{out}/class_balance"
     )
-    # The saved table is already stored: no need to materialise it again for the correlations.
-    profiling.label_correlations(encoded, means=stats.asDict(), materialize=False).write.mode("overwrite").parquet(
+    profiling.label_correlations(encoded).write.mode("overwrite").parquet(
         f"{out}/label_correlations"
     )
     return encoded

@@ -12,7 +12,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.operators.evaluation import area_under_roc, binary_metrics, confusion_counts
+from cardiolens.functions.metrics import metric_columns
+from cardiolens.operators.evaluation import area_under_roc, binary_auc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
 from cardiolens.operators.neighbours import knn_classify, standardize_features
 from cardiolens.operators.splits import split_exact, split_random
@@ -91,14 +92,11 @@ def logistic_report(run: LogisticRun) -> DataFrame:
     driver and returned as a one-row table.
     """
     train_rows = run.train.count()
-    stats = run.scored.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1.0).alias("positives")
-    ).first()
-    auc_p = area_under_roc(run.scored, "label", "prediction").first()["auc"]
+    counts = confusion_counts(run.scored).first()
     auc_s = area_under_roc(run.scored, "label", "probability").first()["auc"]
     schema = "train_rows bigint, test_rows bigint, predicted_positives bigint, auc_prediction double, auc_score double"
     return run.scored.sparkSession.createDataFrame(
-        [(train_rows, stats["n"], stats["positives"], auc_p, auc_s)], schema
+        [(train_rows, sum(counts), counts["tp"] + counts["fp"], binary_auc(counts), auc_s)], schema
     )
 
 
@@ -112,13 +110,9 @@ def model_comparison(spark: SparkSession, points: DataFrame, k: int = 21, test_f
     logit = score_logistic(model, test).select("id", "label", "prediction")
     parts = []
     for name, preds in (("knn", knn), ("logistic", logit)):
-        metrics = binary_metrics(confusion_counts(preds)).select("tp", "tn", "fp", "fn", "accuracy", "mcc")
-        # One number per model: attached as a literal rather than joined.
-        auc = area_under_roc(preds, "label", "prediction").first()["auc"]
-        parts.append(
-            metrics.select(
-                F.lit(name).alias("model"), "tp", "tn", "fp", "fn", "accuracy", "mcc",
-                F.lit(auc).cast("double").alias("auc"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+        # The predictions are made once, for these four counts; everything else follows from them.
+        counts = confusion_counts(preds).first()
+        parts.append((name, *counts, binary_auc(counts)))
+    table = spark.createDataFrame(parts, "model string, tp bigint, tn bigint, fp bigint, fn bigint, auc double")
+    every = table.select("*", *metric_columns())
+    return every.select("model", "tp", "tn", "fp", "fn", "accuracy", "mcc", "auc")

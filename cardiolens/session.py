@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
@@ -61,6 +62,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cardiolens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to the shared folder once and read back.
+
+    Spark then knows its true size when it plans a join: a small table is
+    broadcast (up to spark.sql.autoBroadcastJoinThreshold) and the large side is not shuffled.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_there(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at path, or None if the path doesn't exist; any other problem is raised."""
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise df once in the shared checkpoint folder and return it with its lineage cut.
 

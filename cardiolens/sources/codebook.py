@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.schema import CODEBOOK_SCHEMA, DEFAULT_CODEBOOK, FIELDS, NUMBER_FIELDS
 
-# A codebook larger than this is not a codebook; refuse to pull it to the driver.
-MAX_CODEBOOK_ROWS = 100_000
-
 
 @dataclass
 class ColumnCoding:
@@ -76,12 +73,10 @@ class Codebook:
         return cls(ordered)
 
     @classmethod
-    def from_table(cls, df: DataFrame, max_rows: int = MAX_CODEBOOK_ROWS) -> Codebook:
+    def from_table(cls, df: DataFrame) -> Codebook:
+        """Read the whole codebook table: configuration that every task needs."""
         cols = [c.name for c in CODEBOOK_SCHEMA.fields]
-        rows = df.select(*cols).limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"codebook has more than {max_rows} rows; refusing to compile it")
-        return cls.from_rows([tuple(r) for r in rows])
+        return cls.from_rows([tuple(r) for r in df.select(*cols).collect()])
 
     @classmethod
     def default(cls) -> Codebook:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.schema import FIELDS
+from cardiolens.session import stored
 
 # Trailing commas at the very end of the text (\z, so a final "\r" keeps them).
 _TRAILING_COMMAS = r",+\z"
@@ -63,6 +64,20 @@ def split_fields(line: Column, quoted: Column) -> Column:
     return F.when(use_quotes, quoted_fields).otherwise(plain)
 
 
+def with_landing_number(lines: DataFrame, name: str = "landing") -> DataFrame:
+    """Number the landings of every (batch_id, line_no) from 1, by line_id.
+
+    Few files are delivered twice. Those with a repeated line number are found
+    from the two key columns alone, and only their lines are shuffled and sorted.
+    """
+    again = lines.groupBy("batch_id", "line_no").agg(F.count("*").alias("_n")).where("_n > 1").select("batch_id").distinct()
+    again = stored(again, "delivered-again")
+    first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
+    once = lines.join(again, "batch_id", "left_anti").withColumn(name, F.lit(1))
+    twice = lines.join(again, "batch_id", "left_semi").withColumn(name, F.row_number().over(first))
+    return once.unionByName(twice).select(*lines.columns, name)
+
+
 def with_landing_status(lines: DataFrame, manifest: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every landed line with ``landing`` (1 = first landing), ``skip_header`` and ``fields``.
 
@@ -75,11 +90,7 @@ def with_landing_status(lines: DataFrame, manifest: DataFrame, deduplicated: boo
         "batch_id", F.col("header").alias("_header"), F.col("quoted").alias("_quoted")
     )
     landed = lines.join(flags, "batch_id", "left")
-    if deduplicated:
-        landed = landed.withColumn("landing", F.lit(1))
-    else:
-        first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
-        landed = landed.withColumn("landing", F.row_number().over(first))
+    landed = landed.withColumn("landing", F.lit(1)) if deduplicated else with_landing_number(landed)
     skip_header = (F.col("landing") == 1) & F.coalesce(F.col("_header"), F.lit(False)) & (F.col("line_no") == 1)
     parsed = F.when((F.col("landing") == 1) & ~skip_header, split_fields(F.col("line"), F.col("_quoted")))
     return (
@@ -112,9 +123,4 @@ def read_survey_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def drop_redelivered_lines(lines: DataFrame) -> DataFrame:
     """Keep the first landing (smallest line_id) of every (batch_id, line_no)."""
-    first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
-    return (
-        lines.withColumn("_landing", F.row_number().over(first))
-        .where(F.col("_landing") == 1)
-        .drop("_landing")
-    )
+    return with_landing_number(lines, "_landing").where(F.col("_landing") == 1).drop("_landing")

@@ -8,9 +8,9 @@ The landing table arrives as Parquet files in a folder, read in arrival
    kept per upload file with ``applyInPandasWithState``: the line numbers
    already landed. A file is one group, so the Python call is per file, not
    per line, and the state of a file is bounded by its length. Within a
-   micro-batch the smallest line_id of a line wins. State of a file is
-   dropped once the event-time watermark (on ``received_at``) passes its last
-   arrival by ``redelivery_horizon``.
+   micro-batch the smallest line_id of a line wins. The state is kept for
+   good: a copy is recognised however late it comes, and no line is dropped
+   for being old.
 2. **Classification.** The batch rules of ``operators.ingest`` (manifest join,
    header skip, split, codebook encoding) applied to first landings.
 3. **Sinks.** ``foreachBatch`` writes each micro-batch's output to a folder
@@ -32,10 +32,10 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardiolens.operators.ingest import classify_lines
+from cardiolens.session import read_if_there
 from cardiolens.sources.codebook import Codebook
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,50 +65,33 @@ def read_line_stream(spark: SparkSession, folder: str, files_per_trigger: int =
     )
 
 
-def _first_landings_per_file(horizon_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = set(state.get[0]) if state.exists else set()
-        rows = pd.concat(list(batches), ignore_index=True)
-        last = int(rows["_event_ms"].max())
-        rows = rows.sort_values("line_id", kind="stable").drop_duplicates("line_no", keep="first")
-        fresh = rows[~rows["line_no"].isin(seen)]
-        seen.update(int(x) for x in rows["line_no"].tolist())
-        state.update((sorted(seen),))
-        state.setTimeoutTimestamp(max(last + horizon_ms, state.getCurrentWatermarkMs() + 1))
-        if len(fresh):
-            yield fresh[list(LINE_SCHEMA.fieldNames())]
+def _new_lines_of_file(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = set(state.get[0]) if state.exists else set()
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values("line_id", kind="stable").drop_duplicates("line_no", keep="first")
+    fresh = rows[~rows["line_no"].isin(seen)]
+    seen.update(int(x) for x in rows["line_no"].tolist())
+    state.update((sorted(seen),))
+    if len(fresh):
+        yield fresh[list(LINE_SCHEMA.fieldNames())]
 
-    return step
 
-
-def first_landings(lines: DataFrame, redelivery_horizon_days: int = 90) -> DataFrame:
+def first_landings(lines: DataFrame) -> DataFrame:
     """Drop re-delivered copies from a line stream, keeping the first landing of each file line."""
-    horizon_ms = redelivery_horizon_days * 86_400_000
-    # Event time for the watermark and state timeouts (a zone-aware copy of received_at).
-    event = F.col("received_at").cast("timestamp")
-    return (
-        lines.withColumn("_event_at", event)
-        .withColumn("_event_ms", F.unix_millis("_event_at"))
-        .withWatermark("_event_at", f"{redelivery_horizon_days} days")
-        .groupBy("batch_id")
-        .applyInPandasWithState(
-            _first_landings_per_file(horizon_ms),
-            outputStructType=LINE_SCHEMA,
-            stateStructType=_SEEN_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    fresh = lines.groupBy("batch_id").applyInPandasWithState(
+        _new_lines_of_file,
+        outputStructType=LINE_SCHEMA,
+        stateStructType=_SEEN_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    # The stateful operator returns columnar rows, which a later sort or shuffle can't take; computing a column makes plain ones.
+    return fresh.withColumn("line", F.concat("line", F.lit("")))
 
 
-def classified_stream(
-    lines: DataFrame, manifest: DataFrame, codebook: Codebook, redelivery_horizon_days: int = 90
-) -> DataFrame:
+def classified_stream(lines: DataFrame, manifest: DataFrame, codebook: Codebook) -> DataFrame:
     """Every first landing of the stream with its status, codes and first error."""
-    return classify_lines(first_landings(lines, redelivery_horizon_days), manifest, codebook, deduplicated=True)
+    return classify_lines(first_landings(lines), manifest, codebook, deduplicated=True)
 
 
 def batch_sink(root: str, writers: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
@@ -142,7 +125,5 @@ def read_sink(spark: SparkSession, root: str, name: str, schema: T.StructType) -
     """All micro-batch outputs written under ``root/name``, without the batch column (empty if none)."""
     path = f"{root}/{name}"
     full = T.StructType([*schema.fields, T.StructField("micro_batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop("micro_batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_there(spark, path, full)
+    return spark.createDataFrame([], schema) if found is None else found.drop("micro_batch")

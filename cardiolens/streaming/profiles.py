@@ -26,10 +26,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from cardiolens.functions.timeutil import utc_date, utc_hour
 from cardiolens.operators.ingest import rejected_lines
+from cardiolens.session import read_if_there
 from cardiolens.streaming.lines import read_sink
 
 REJECTS_SCHEMA = T.StructType(
@@ -72,9 +72,7 @@ _MARK_SCHEMA = T.StructType(
 
 def rejects_partial(classified_batch: DataFrame) -> DataFrame:
     """Per site, arrival hour and reason: rejected lines in one micro-batch."""
-    rej = rejected_lines(classified_batch).join(
-        classified_batch.select(F.col("line_id").alias("id"), "site_id", "received_at"), "id"
-    )
+    rej = rejected_lines(classified_batch, ("site_id", "received_at"))
     return rej.groupBy("site_id", utc_hour(F.col("received_at")).alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -94,11 +92,8 @@ def _ntz(value) -> F.Column:
 
 
 def _previous_mark(spark: SparkSession, root: str, batch_id: int):
-    try:
-        marks = spark.read.schema(_MARK_SCHEMA).parquet(f"{root}/marks")
-    except AnalysisException:
-        return None
-    return marks.where(F.col("micro_batch") < batch_id).orderBy(F.desc("micro_batch")).limit(1).first()
+    marks = read_if_there(spark, f"{root}/marks", _MARK_SCHEMA)
+    return None if marks is None else marks.where(F.col("micro_batch") < batch_id).orderBy(F.desc("micro_batch")).limit(1).first()
 
 
 def flag_late(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, delay_days: int = 7) -> DataFrame:
@@ -116,7 +111,7 @@ def flag_late(spark: SparkSession, rows: DataFrame, root: str, batch_id: int, de
         per_arrival = per_arrival.withColumn("_earlier", F.greatest(F.col("_within"), carried))
     else:
         per_arrival = per_arrival.withColumn("_earlier", F.col("_within"))
-    flagged = rows.join(F.broadcast(per_arrival.select("received_at", "_earlier")), "received_at").withColumn(
+    flagged = rows.join(per_arrival.select("received_at", "_earlier"), "received_at").withColumn(
         "late",
         F.coalesce(F.col("collected_at") < F.col("_earlier") - F.expr(f"INTERVAL {delay_days} DAYS"), F.lit(False)),
     ).drop("_earlier")

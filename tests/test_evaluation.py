@@ -88,3 +88,12 @@ def test_threshold_sweep_matches_counting(spark):
         assert (rows[t].tp, rows[t].tn, rows[t].fp, rows[t].fn) == want
     empty = spark.createDataFrame([], "label double, probability double")
     assert [tuple(r)[1:5] for r in evaluation.threshold_sweep(empty, [0.5]).collect()] == [(0, 0, 0, 0)]
+
+
+def test_area_under_roc_of_very_many_rows_and_of_none(spark):
+    """Class totals whose product is beyond a 64-bit integer; and an empty test set."""
+    many = spark.createDataFrame([(0.1, 0, 40_000_000_000), (0.9, 20_000_000_000, 0)], "score double, pos bigint, neg bigint")
+    assert evaluation.area_under_counts(many).first()["auc"] == 1.0
+    empty = spark.createDataFrame([], "label double, probability double")
+    assert evaluation.area_under_roc(empty).first()["auc"] is None
+    assert evaluation.roc_curve(empty).count() == 0

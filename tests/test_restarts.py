@@ -62,3 +62,33 @@ def test_streaming_ingest_resumes_from_its_checkpoint(spark, small):
     lines.where(F.col("received_at") > middle).coalesce(1).write.mode("append").parquet(landing)
     got = stream_encode_lines(spark, landing, manifest, codebook, root)
     assert differences(got.toPandas(), _prepared(spark, small)) == []
+
+
+def test_stream_keeps_old_lines_and_knows_late_copies(spark):
+    """Made-up lines: one is received months before the newest, and a copy comes months after its first landing."""
+    from datetime import datetime
+
+    from cardiolens.streaming.lines import LINE_SCHEMA, first_landings, read_line_stream
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    row = lambda i, batch, no, month: (i, batch, 7, no, None, datetime(2026, month, 1), f"line {batch}/{no}")
+    for rows in ([row(1, 1, 1, 1)], [row(2, 2, 1, 11)], [row(3, 3, 1, 2)], [row(4, 1, 1, 12), row(5, 1, 2, 12)]):
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    kept = first_landings(read_line_stream(spark, landing)).writeStream.format("parquet")
+    kept.option("checkpointLocation", os.path.join(work, "state")).trigger(availableNow=True).start(out).awaitTermination()
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 5]
+
+
+def test_stream_runs_with_a_manifest_too_large_to_broadcast(spark, small):
+    lines, manifest = table(spark, small, "survey_lines"), table(spark, small, "upload_files")
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    lines.write.parquet(landing)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = stream_encode_lines(spark, landing, manifest, table(spark, small, "codebook"), os.path.join(work, "out")).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == len(_prepared(spark, small))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.grouping import saved
+from cardiolens.session import stored
 
 #: 1: the word counts, 0: it is ignored.
 MASKS = ("11011011", "10110111")
@@ -55,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP)
     found = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.posexplode(seeds(F.col("words"))).alias("at", "s")).select("doc_id", "at", F.explode("s").alias("seed"))
     block = F.pmod(F.xxhash64("item_id"), F.lit(max(1, blocks)))
     hits = reduce(DataFrame.union, [found.join(F.broadcast(placed.where(block == k)), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")) for k in range(max(1, blocks))])
-    hits = saved(hits.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
+    hits = stored(hits.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts")), "seed-hits")
 
     laid = hits.join(items, "item_id").join(docs, "doc_id").select("doc_id", "item_id", "item", "shifts", words_of(F.col("text")).alias("words"))
     in_place = F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda j: F.exists("shifts", lambda s: (s + j >= 0) & (F.get("words", s + j) == F.get("item", j))))

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm import bpe, decontamination, langid, ngram_join, substring_dedup
-from cardiolens.llm.grouping import saved
 from cardiolens.llm.queries import tokenizer_bytes, tokenizer_source
-from cardiolens.session import work_path
+from cardiolens.session import stored, work_path
 from cardiolens.sources.tables import table
 
 
@@ -27,19 +26,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if model is None:
         return docs
     rejected = langid.identify(docs, model).where(F.col("lang_pred") == langid.UNKNOWN).select("doc_id")
-    return docs.join(saved(rejected, "no-language"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(rejected, "no-language"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of every group that shares three quarters of its shingles."""
     copies = ngram_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(saved(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of 50 words and more that an earlier one has; n_chars follows the text."""
     changed = substring_dedup.remove_repeats(docs, keep_text=True).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_kept")).dropDuplicates(["doc_id"])
-    joined = docs.join(saved(changed, "cut-texts"), "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
+    joined = docs.join(stored(changed, "cut-texts"), "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns)
@@ -48,7 +47,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without documents that hold an item of the benchmark table."""
     leaks = decontamination.find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(saved(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

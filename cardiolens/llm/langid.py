@@ -23,6 +23,8 @@ UNKNOWN = "und"
 #: Documents per language that the model is fitted on, about; and words per language, at most.
 SAMPLE_DOCUMENTS, SAMPLE_WORDS = 1000, 30_000
 MAX_PIECE, MAX_WORD = 12, 40
+#: Words worked on together.
+BLOCK = 10_000
 #: Probability of a byte that no piece covers, and the counts each piece has before any is seen.
 FLOOR, SMOOTHING = 1e-7, 0.05
 
@@ -111,25 +113,26 @@ class LanguageModel:
         texts = [w.decode("utf-8", "replace").lower() for w in words]
         out = np.zeros((len(words), len(self.languages) + 1))
         out[:, -1] = [any(map(str.isalpha, t)) for t in texts]
-        for k in range(0, len(texts), 20_000):
-            lattice = self.lattice([t.encode() for t in texts[k : k + 20_000]])
+        order = sorted(range(len(texts)), key=lambda i: len(texts[i]))  # words of one length take the least room together
+        for k in range(0, len(texts), BLOCK):
+            own = np.array(order[k : k + BLOCK])
+            lattice = self.lattice([texts[i].encode() for i in own.tolist()])
             logs = np.log(lattice.forward(self.p)[lattice.size, np.arange(len(lattice.size))])
-            np.add.at(out[k : k + 20_000, :-1], lattice.owner, logs)
+            np.add.at(out[:, :-1], own[lattice.owner], logs)
         return out.ravel(), np.full(len(words), out.shape[1])
 
 
 def fit(counts: list[tuple[str, str, int]], pieces: list[str], rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities to (language, word, count) rows."""
     languages = sorted({c[0] for c in counts})
-    words = sorted({c[1] for c in counts})
+    words = sorted({c[1] for c in counts}, key=lambda w: (len(w), w))
     place, column = {w: i for i, w in enumerate(words)}, {x: i for i, x in enumerate(languages)}
     weight = np.zeros((len(words), len(languages)))
     for language, word, n in counts:
         weight[place[word], column[language]] += n
     model = LanguageModel(languages, pieces, np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1)))
     model.p[-1] = FLOOR
-    # Words in blocks, so that memory doesn't follow their number.
-    blocks = [(model.lattice([w.encode() for w in words[k : k + 20_000]]), weight[k : k + 20_000]) for k in range(0, len(words), 20_000)]
+    blocks = [(model.lattice([w.encode() for w in words[k : k + BLOCK]]), weight[k : k + BLOCK]) for k in range(0, len(words), BLOCK)]
     for _ in range(rounds):
         count = sum(lattice.expected(model.p, w) for lattice, w in blocks) + SMOOTHING
         model.p = count / count[:-1].sum(0)

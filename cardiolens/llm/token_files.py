@@ -177,8 +177,10 @@ class ByteLevelEncoder:
         order = np.argsort(~joined, kind="stable")
         own = [pieces[i] for i in order.tolist()]
         n = int(joined.sum())
-        encode = lambda texts: [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = encode([b"".join(own[:n]).decode()])[0] if n else np.zeros(0, np.uint32)
+        # In small batches: the library's result takes a hundred bytes and more per token.
+        encode = lambda texts: [np.array(e.ids, np.uint32) for k in range(0, len(texts), 2000) for e in self.tokenizer.encode_batch_fast(texts[k : k + 2000], add_special_tokens=False)]
+        parts = [encode([b"".join(own[k : min(n, k + 20_000)]).decode()])[0] for k in range(0, n, 20_000)]
+        flat = np.concatenate([np.zeros(0, np.uint32), *parts])
         ends = np.searchsorted(np.cumsum(self.bytes_of[flat]), np.cumsum([len(p) for p in own[:n]])) + 1 if n else np.zeros(0, np.int64)
         rest = encode([p.decode() for p in own[n:]])
         sizes = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in rest], np.int64)]).astype(np.int64)

@@ -31,7 +31,7 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least n of each."""
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = 1 << n.bit_length()
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
             table = np.full(size, base, np.uint64)
             table[0] = 1
@@ -152,7 +152,7 @@ class WordTable:
 
     SLOTS = 1 << 21
 
-    def __init__(self, make: Callable, dtype, most: int = 16_000_000):
+    def __init__(self, make: Callable, dtype, most: int = 8_000_000):
         self.make, self.most = make, most
         self.keys = np.zeros(self.SLOTS, np.uint64)
         self.at, self.size = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)

@@ -71,7 +71,8 @@ def _listed(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.
     often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(n, bool)
     ordered = np.concatenate([shingles[~often], shingles[often]])
     if 10 * int(often.sum()) > n:
-        return ordered[: n + (-percent * n // 100) + 1], 1
+        # Never fewer than KEYS, which partners with few common shingles count on.
+        return ordered[: max(KEYS, n + (-percent * n // 100) + 1)], 1
     return ordered[:KEYS], min(SHARED, -(-percent * n // 100))
 
 

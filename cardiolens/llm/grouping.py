@@ -52,7 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of a component's width. Only
     minima are gathered per node, so a node with very many links is no burden.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Saved first: links may be one of several spanning sets, and computed twice they could differ.
+    links = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select("b", "a"))

@@ -32,7 +32,7 @@ KEYS, SHARED = 32, 6
 #: A shingle is common from this share of all documents; so the list of common ones can't outgrow the words of this many documents.
 COMMON_SHARE, COMMON_LEAST = 1 / 500, 64
 #: Larger groups are cut into blocks, and each pair of blocks is searched by itself.
-BLOCK = 1024
+BLOCK = 512
 FAN_OUT = 8
 
 
@@ -79,14 +79,15 @@ def _listed(shingles: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.
 class SignatureTree:
     """Documents of one group under nodes that hold OR-combined token bitmaps and size ranges."""
 
-    def __init__(self, lists: list[np.ndarray], sizes: np.ndarray, needs: np.ndarray):
-        bits = np.zeros((len(lists), 256), bool)
-        for row, tokens in enumerate(lists):
-            bits[row, (tokens & np.uint64(255)).astype(np.int64)] = True
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, needs: np.ndarray):
+        """tokens: a row of marks per document, one column per token; tokens share the 256 bits of a bitmap."""
+        bits = np.zeros((len(tokens), 256), bool)
+        for at in range(0, tokens.shape[1], 256):
+            bits[:, : tokens.shape[1] - at] |= tokens[:, at : at + 256]
         self.order = np.lexsort((*np.packbits(bits, axis=1)[:, :4].T, sizes))
         signature = np.packbits(bits[self.order], axis=1).view(np.uint64)
         sizes, needs = sizes[self.order], needs[self.order]
-        spare = np.array([len(t) for t in lists])[self.order] - np.bitwise_count(signature).sum(1)
+        spare = tokens.sum(1)[self.order] - np.bitwise_count(signature).sum(1, dtype=np.int64)
         # Per level, leaves first: bitmap, least and greatest size, least need, most tokens that share a bit with another.
         self.levels = [(signature, sizes, sizes, needs, spare)]
         while len(self.levels[-1][1]) > 1:
@@ -98,9 +99,9 @@ class SignatureTree:
         a = b = np.zeros(1, np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
             signature, low, high, need, spare = self.levels[depth]
-            overlap = np.bitwise_count(signature[a] & signature[b]).sum(1) + np.minimum(spare[a], spare[b])
+            overlap = np.bitwise_count(signature[a] & signature[b]).sum(1, dtype=np.int64) + np.minimum(spare[a], spare[b])
             near = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
-            keep = (overlap >= np.minimum(need[a], need[b])) & near
+            keep = (overlap >= np.maximum(need[a], need[b])) & near
             a, b = a[keep], b[keep]
             if depth:
                 below = len(self.levels[depth - 1][1])
@@ -112,17 +113,44 @@ class SignatureTree:
         return (self.order[a], self.order[b]) if len(self.order) > 1 else (a[:0], b[:0])
 
 
-def _candidates(key: int, lists: list[np.ndarray], sizes: np.ndarray, needs: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of the group that share enough listed shingles and whose least shared one is the group's key."""
-    own = [set(t.tolist()) for t in lists]
-    if len(lists) <= FAN_OUT:
-        pairs = ((i, j) for i in range(len(lists)) for j in range(i + 1, len(lists)))
-    else:
-        pairs = zip(*(x.tolist() for x in SignatureTree(lists, sizes, needs).pairs(percent)), strict=True)
-    for i, j in pairs:
-        shared = own[i] & own[j]
-        if len(shared) >= min(needs[i], needs[j]) and min(shared) == key:
-            yield i, j
+def candidates(group: np.ndarray, side: np.ndarray, place: np.ndarray, sizes: np.ndarray, needs: np.ndarray, at: np.ndarray, listed: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that share enough listed shingles, found in the group of the first one they share.
+
+    group: ascending group number per row; side: pairs of one side other than 0
+    are left out; place: where the group's shingle stands in the row's list;
+    at: n + 1 offsets of the lists in `listed`.
+    """
+    row = np.repeat(np.arange(len(group)), np.diff(at))
+    late = np.arange(len(listed)) - at[row] >= place[row]
+    token, alive = mix(listed.view(np.uint64)) + group[row].astype(np.uint64), np.ones(len(group), bool)
+    for _ in range(3):
+        # A row needs enough shingles that others of its group have too; where all rows share an earlier one, that one's group has their pairs.
+        _, token, count = np.unique(token, return_inverse=True, return_counts=True)
+        elsewhere = np.zeros(int(group[-1]) + 1, bool)
+        elsewhere[group[row[~late & (count[token] == np.bincount(group[alive], minlength=len(elsewhere))[group[row]])]]] = True
+        again = count[token] > 1
+        alive &= (np.bincount(row[late & again], minlength=len(group)) >= needs) & ~elsewhere[group]
+        keep = alive[row] & again
+        row, late, token = row[keep], late[keep], token[keep]
+    rows = np.flatnonzero(alive)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(group[rows])) + 1, [len(rows)]])
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        if b - a < 2:
+            continue
+        own = rows[a:b]
+        part = slice(*np.searchsorted(row, [own[0], own[-1] + 1]))
+        names, column = np.unique(token[part], return_inverse=True)
+        marks = np.zeros((2, b - a, -(-len(names) // 64) * 64), bool)
+        marks[late[part].astype(int), np.searchsorted(own, row[part]), column] = True
+        i, j = SignatureTree(marks[1], sizes[own], needs[own]).pairs(percent) if b - a > FAN_OUT else np.triu_indices(b - a, 1)
+        earlier, later = np.packbits(marks, axis=2).view(np.uint64)
+        enough, step = np.zeros(len(i), bool), max(1, (1 << 21) // earlier.shape[1])
+        for k in range(0, len(i), step):
+            x, y = i[k : k + step], j[k : k + step]
+            enough[k : k + step] = (np.bitwise_count(later[x] & later[y]).sum(1, dtype=np.int64) >= np.maximum(needs[own[x]], needs[own[y]])) & ~(earlier[x] & earlier[y]).any(1)
+        i, j = own[i[enough]], own[j[enough]]
+        apart = (side[i] != side[j]) | (side[i] == 0)
+        yield i[apart], j[apart]
 
 
 def _links(ids: np.ndarray, partners: list[list[int]], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -167,31 +195,32 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     sets = checkpointed(docs.mapInArrow(describe, "doc_id long, n long, d1 long, d2 long, keys array<long>, need long"))
     classes = sets.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("class_id"), F.min_by("keys", "doc_id").alias("keys"), F.min("need").alias("need"))
 
-    # Listed shingles that two classes share, gathered again by class: one with too few of them has no partner.
+    # Listed shingles that two classes share, rare ones first, gathered again by class: one with too few of them has no partner.
     rows = classes.select("class_id", "n", "need", F.explode("keys").alias("key"))
     often = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    lists = rows.join(often, "key").groupBy("class_id").agg(F.first("n").alias("n"), F.first("need").alias("need"), F.collect_list(F.struct("key", "size")).alias("keys")).where(F.size("keys") >= F.col("need"))
+    lists = rows.join(often, "key").groupBy("class_id").agg(F.first("n").alias("n"), F.first("need").alias("need"), F.sort_array(F.collect_list(F.struct("size", "key"))).alias("keys")).where(F.size("keys") >= F.col("need"))
+    # Partners share `need` of them, so the first one they share has need - 1 behind it: the most frequent ones need no group.
+    first = F.slice("keys", F.lit(1), (F.size("keys") - F.col("need") + 1).cast("int"))
+    member = lists.select("class_id", "n", "need", F.col("keys.key").alias("list"), F.posexplode(first).alias("place", "k"))
     blocks = F.ceil(F.col("k.size") / BLOCK).cast("int")
-    member = lists.select("class_id", "n", "need", F.col("keys.key").alias("list"), F.explode("keys").alias("k"))
     own = F.pmod(F.xxhash64("class_id"), blocks).cast("int")
-    member = member.select("class_id", "n", "need", "list", F.col("k.key").alias("key"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    member = member.select("class_id", "n", "need", "list", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    member = member.select("class_id", "n", "need", "list", "place", F.col("k.key").alias("key"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    member = member.select("class_id", "n", "need", "list", "place", "key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), F.signum(F.col("own") - F.col("other")).cast("int").alias("side"))
     group = ["key", "x", "y"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, group):
             table = table.combine_chunks()
             lists = table["list"].combine_chunks()
-            at, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-            at = at if len(at) == table.num_rows + 1 else at[: table.num_rows + 1]
-            ids, n, need, keys = (table[c].to_numpy() for c in ("class_id", "n", "need", "key"))
+            at = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            ids, n, need, place, side = (table[c].to_numpy() for c in ("class_id", "n", "need", "place", "side"))
+            number = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             partners: dict[int, list[int]] = {}
-            for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                if b - a > 1:
-                    own = [flat[at[i] : at[i + 1]].view(np.uint64) for i in range(a, b)]
-                    for i, j in _candidates(int(keys[a].astype(np.int64).view(np.uint64)), own, n[a:b], need[a:b], percent):
-                        partners.setdefault(a + i, []).append(int(ids[a + j]))
-                        partners.setdefault(a + j, [])
+            for i, j in candidates(number, side, place, n, need, at, lists.flatten().to_numpy(), percent):
+                for a, b in zip(i.tolist(), ids[j].tolist(), strict=True):
+                    partners.setdefault(a, []).append(b)
+                for b in np.unique(j).tolist():
+                    partners.setdefault(b, [])
             rows = np.array(sorted(partners), np.int64)
             out = table.select(["class_id", *group]).take(pa.array(rows))
             for batch in out.append_column("partners", pa.array([partners[i] for i in rows.tolist()], pa.list_(pa.int64()))).to_batches():

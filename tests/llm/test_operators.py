@@ -73,11 +73,25 @@ def test_signature_tree_finds_all_near_pairs():
     base = np.unique(rng.integers(0, 1 << 60, 40, dtype=np.uint64))
     lists = [np.sort(rng.choice(base, 30, replace=False)) if i % 2 else np.unique(rng.integers(0, 1 << 60, 30, dtype=np.uint64)) for i in range(150)]
     sizes, needs = np.array([len(t) for t in lists]), np.full(150, 20)
-    got = {tuple(sorted(p)) for p in zip(*ngram_join.SignatureTree(lists, sizes, needs).pairs(75), strict=True)}
+    marks = np.array([np.isin(np.unique(np.concatenate(lists)), t) for t in lists])
+    got = {tuple(sorted(p)) for p in zip(*ngram_join.SignatureTree(marks, sizes, needs).pairs(75), strict=True)}
     want = {(i, j) for i in range(150) for j in range(i + 1, 150) if len(np.intersect1d(lists[i], lists[j])) >= 20}
     assert want and want <= got
 
 
+def test_candidates_are_found_once_over_all_groups():
+    rng = np.random.default_rng(5)
+    lists = [rng.choice(60, 12, replace=False) if i % 3 else np.arange(i % 12, i % 12 + 12) for i in range(90)]
+    lists = [np.sort(t).astype(np.int64) for t in lists]
+    rows = sorted((int(key), i, place) for i, t in enumerate(lists) for place, key in enumerate(t[: len(t) - 5]))
+    key, row, place = map(np.array, zip(*rows, strict=True))
+    group, ones = np.unique(key, return_inverse=True)[1], np.ones(len(rows), np.int64)
+    at, listed = np.arange(len(rows) + 1) * 12, np.concatenate([lists[i] for i in row])
+    found = [tuple(sorted((int(row[a]), int(row[b])))) for i, j in ngram_join.candidates(group, 0 * ones, place, 12 * ones, 6 * ones, at, listed, 75) for a, b in zip(i, j, strict=True)]
+    want = {(i, j) for i in range(90) for j in range(i + 1, 90) if len(np.intersect1d(lists[i], lists[j])) >= 6}
+    assert want and sorted(found) == sorted(want)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.component for r in grouping.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

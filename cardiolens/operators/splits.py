@@ -85,6 +85,25 @@ def split_exact(
     return whole.unionByName(cut).drop("_bucket", "_count", "_offset", "_total", "_cut", "h")
 
 
+def split_exact_within(df: DataFrame, group_col: str, id_col: str = "id", test_fraction: float = 0.7, tag: str = "split") -> DataFrame:
+    """As split_exact, for each group by itself: adds split.
+
+    Rows are ranked within 1024 hash ranges of a group, so a large group isn't sorted in one task.
+    """
+    b = df.withColumn("_h", tag_hash(tag, F.col(id_col))).withColumn("_range", F.shiftright("_h", 22))
+    whole = Window.partitionBy(group_col)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = b.groupBy(group_col, "_range").agg(F.count("*").alias("_count")).select(
+        group_col, "_range",
+        F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_offset"),
+        F.floor(F.sum("_count").over(whole).cast("double") * F.lit(float(test_fraction)) + F.lit(0.5)).alias("_cut"),
+    )
+    within = Window.partitionBy(group_col, "_range").orderBy("_h", id_col)
+    ranked = b.withColumn("_place", F.row_number().over(within)).join(ranges, [group_col, "_range"])
+    is_test = F.col("_offset") + F.col("_place") <= F.col("_cut")
+    return ranked.withColumn("split", F.when(is_test, "test").otherwise("train")).select(*df.columns, "split")
+
+
 def split_random(df: DataFrame, id_col: str = "id", train_percent: int = 80, tag: str = "lr") -> DataFrame:
     """Adds split = 'train' when tag_hash(tag, id) mod 100 < train_percent, else 'test'."""
     h = tag_hash(tag, F.col(id_col))

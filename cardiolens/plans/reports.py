@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cardiolens.functions.metrics import metric_columns
 from cardiolens.operators.evaluation import area_under_roc, binary_auc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
-from cardiolens.operators.neighbours import knn_classify, standardize_features
-from cardiolens.operators.splits import split_exact, split_random
+from cardiolens.operators.neighbours import knn_classify, knn_within_groups, majority_vote, standardize_features
+from cardiolens.operators.splits import split_exact, split_exact_within, split_random
 from cardiolens.session import checkpointed
 
 
@@ -46,6 +46,25 @@ def knn_report(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> Da
     return binary_metrics(confusion_counts(knn_predictions(points, k, test_fraction)))
 
 
+def knn_report_by_site(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
+    """knn_report within each site's own respondents: site_id, points, the four counts and the ten metrics.
+
+    points: (id, site_id, label, features). A site too small to have train
+    points keeps its row, with null counts and metrics.
+    """
+    split = checkpointed(split_exact_within(points, "site_id", "id", test_fraction))
+    votes = majority_vote(knn_within_groups(split, "site_id", k)).select(F.col("query_id").alias("id"), "prediction")
+    L, P = F.col("label"), F.col("prediction")
+    outcomes = {"tp": (1.0, 1.0), "tn": (0.0, 0.0), "fp": (0.0, 1.0), "fn": (1.0, 0.0)}
+    counts = split.join(votes, "id", "left").groupBy("site_id").agg(
+        F.count("*").alias("points"),
+        F.count_if(F.col("split") == "train").alias("_train"),
+        *[F.count_if((L == label) & (P == predicted)).alias(name) for name, (label, predicted) in outcomes.items()],
+    )
+    figures = counts.select("site_id", "points", "_train", *outcomes, *metric_columns())
+    return figures.select("site_id", "points", *[F.when(F.col("_train") > 0, F.col(c)).alias(c) for c in figures.columns[3:]])
+
+
 @dataclass
 class LogisticRun:
     model: LogisticRegressionModel

@@ -353,6 +353,10 @@ def knn_report_standardized(spark: SparkSession, folder: str) -> DataFrame:
     return reports.knn_report_standardized(_points(spark, folder))
 
 
+def knn_report_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.knn_report_by_site(ans.assemble_features(_encoded_lines(spark, folder, extra=("site_id",)), keep=("id", "site_id")))
+
+
 def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     test, train = _exact_sides(spark, folder)
     ks = list(range(1, 22, 2))

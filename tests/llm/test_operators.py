@@ -207,3 +207,19 @@ def test_benchmark_items_with_replaced_words(spark, docs, empty):
     got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
     assert sorted((r.doc_id, r.item_id, r.n_matched) for r in got.collect()) == [(1, 7, 20), (2, 7, 18)]
     assert decontamination.find_leaks(empty, benchmark).count() == 0 and decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_benchmark_items_with_a_quarter_of_the_words_changed(spark):
+    """Made-up items of 1 to 40 words; a quarter of the words replaced evenly, at random, or some left out or put in instead."""
+    rng, items, rows, want = random.Random(3), [], [], {}
+    for n in range(1, 41):
+        words = [f"w{n}x{k}" for k in range(n)]
+        items.append((n, " ".join(words)))
+        for places in [range(3, n, 4), *(rng.sample(range(n), n // 4) for _ in range(6))]:
+            for change in ("other", "", "{} more"):
+                text = [change.format(w) if k in places else w for k, w in enumerate(words)]
+                want[len(rows), n] = n - (0 if "{" in change else n // 4)
+                rows.append((len(rows), "before it " + " ".join(text) + " after it"))
+    rows.append((len(rows), "w8x0 w8x1 " + "apart " * 20 + "w8x2 w8x3 " + "apart " * 20 + "w8x4 w8x5"))
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.n_matched for r in found.collect()} == want

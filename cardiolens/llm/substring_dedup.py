@@ -1,9 +1,9 @@
-"""Removal of long passages that an earlier document has, with prefix-partitioned suffix trees.
+"""Removal of long passages that an earlier document has, by hashed word blocks of grouped suffixes.
 
 A passage is repeated when 50 consecutive words also stand in a document with a
 smaller doc_id. The suffixes that begin such windows are dealt into groups by a
 phrase of eight words that equal windows choose alike (the one with the least
-hash), so each group's suffix tree fits a task. The tree grows downwards by
+hash), so each group fits a task. There a tree of hashes grows downwards by
 blocks of words; a node with a single suffix is dropped, and an inner node at
 depth 50 is a repeat, whose smallest doc_id keeps its words. Groups that
 would be too large take longer phrases, up to the whole window: their trees are

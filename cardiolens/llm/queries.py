@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm import bpe, decontamination, fingerprints, langid, licenses, ngram_join, substring_dedup, token_files, url_filter, warc
+from cardiolens.llm import bpe, collocations, decontamination, fingerprints, langid, licenses, ngram_join, packing, substring_dedup, token_alignment, token_files, url_filter, warc
 from cardiolens.sources.tables import table
 
 
@@ -76,3 +76,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, with how alike they are."""
     return fingerprints.edited_fingerprints(table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens, a row per piece."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return token_alignment.align_documents(table(spark, folder, "documents"), tokenizer_source("byte_bpe_50k.json"), tokenizer_bytes("piece_bpe_32k.model"))

@@ -8,6 +8,12 @@ completely, from single words upwards: a longer phrase can only be frequent
 where both of its shorter halves are. A second pass then counts every phrase of
 the union in all shards, which gives exact counts.
 
+Asking for a little less than the share makes the union much smaller. A shard
+reports phrases with more than ``SLACK`` of their share, and where a phrase isn't
+reported it has SLACK of the share at most. So one that is frequent overall must
+exceed these limits by (1 - SLACK) * support in the shards that report it; the
+others, frequent in a shard or two by chance, drop out.
+
 The union reaches the second pass as a bitmap of fixed size that holds a bit per
 phrase. A phrase that shares another one's bit is counted for nothing, but
 exactly, so its size changes the work and never the result.
@@ -19,6 +25,7 @@ l of its first part, r of its rest and n words in the language, 1000 * a * n / (
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolens.llm.words import SLICE_BYTES, Words, mix, ragged, slices
+from cardiolens.llm.words import Words, mix, ragged, slices
 from cardiolens.session import stored
 
 #: Between words: space and tab. Between pieces: stops, commas and line breaks.
@@ -37,8 +44,12 @@ STOPS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = STOPS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
+#: Share of its proportional support that a phrase must pass in a shard to be reported.
+SLACK = 0.75
+#: Reported excesses are whole numbers of this fraction of a place, rounded up.
+PARTS = 1024
 #: A shard is mined in memory and holds about this many bytes of text.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 24 << 20
 #: Bits of the bitmap that names the phrases to count: a power of two, 8 MB.
 FILTER_BITS = 1 << 26
 #: Bits in one row of Spark's bitmap aggregates.
@@ -48,8 +59,9 @@ BITMAP_ROW = 1 << 15
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a place, and the count, of each distinct key; the number of every place's key)."""
     order = np.argsort(keys)
+    keys = keys[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    new[1:] = keys[1:] != keys[:-1]
     starts = np.flatnonzero(new)
     number = np.empty(len(keys), np.int32)
     number[order] = np.cumsum(new, dtype=np.int32) - 1
@@ -57,7 +69,7 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Shard:
-    """Texts of one language as numbered words.
+    """Texts of one language as numbered words; the given columns are used up.
 
     words: the number of each word, in order. joined: whether the next word
     belongs to the same piece of text. hashes, data, at, size: hash and bytes
@@ -66,7 +78,8 @@ class Shard:
 
     def __init__(self, columns: list[pa.Array]):
         hashes, joined, known, data, size = [], [], [], [], []
-        for column in columns:
+        while columns:
+            column = columns.pop()
             words = Words(column, SEPARATORS, lower=True)
             if not len(words):
                 continue
@@ -117,27 +130,27 @@ class Shard:
         offsets = np.append(0, ends - np.arange(1, len(ends) + 1)).astype(np.int32)
         return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(data))
 
-    def bits(self, first: np.ndarray, length: int, size: int) -> np.ndarray:
-        """The place in a bitmap of ``size`` bits of each phrase, which depends on its words alone."""
-        total = np.full(len(first), length, np.uint64)
+    def keys(self, lang: str, first: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit key of each phrase, the same in every shard."""
+        total = np.full(len(first), zlib.crc32(lang.encode()) * 8 + length, np.uint64)
         for k in range(length):
             total = mix(total) + self.hashes[self.words[first + k]]
-        return (mix(total) & np.uint64(size - 1)).astype(np.int64)
+        return mix(total).astype(np.int64)
 
 
 def shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[str, Shard]]:
     """A task's texts by language, in shards of about ``limit`` bytes at most."""
     waiting: dict[str, list[pa.Array]] = {}
     size = 0
-    for part in slices(batches, "text", min(limit, SLICE_BYTES)):
+    for part in slices(batches, "text", min(limit, 1 << 20)):
         codes = part["lang"].dictionary_encode()
         for k, lang in enumerate(codes.dictionary.to_pylist()):
             waiting.setdefault(lang, []).append(part["text"].filter(pa.array(codes.indices.to_numpy() == k)))
         size += part["text"].nbytes
         if size >= limit:
-            yield from ((lang, Shard(columns)) for lang, columns in waiting.items())
-            waiting, size = {}, 0
-    yield from ((lang, Shard(columns)) for lang, columns in waiting.items())
+            yield from ((lang, Shard(waiting.pop(lang))) for lang in list(waiting))
+            size = 0
+    yield from ((lang, Shard(waiting.pop(lang))) for lang in list(waiting))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -162,15 +175,17 @@ class Mining:
 
 
 def frequent_somewhere(texts: DataFrame, totals: dict[str, int], mining: Mining) -> DataFrame:
-    """Bitmap places of all phrases that reach their share of the support in some shard."""
+    """Bitmap places of a superset of the phrases with enough places in the corpus."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard in shards(batches, 2 * mining.shard_bytes):
-            least = -(-mining.support * len(shard.words) // max(1, totals[lang]))
-            for length, first, _ in shard.phrases(mining.longest, lambda counts, *_, least=least: counts >= least):
-                yield pa.RecordBatch.from_pydict({"bit": np.unique(shard.bits(first, length, mining.filter_bits))})
+            limit = SLACK * mining.support * len(shard.words) / max(1, totals[lang])
+            for length, first, counts in shard.phrases(mining.longest, lambda counts, *_, limit=limit: counts > limit):
+                yield pa.RecordBatch.from_pydict({"key": shard.keys(lang, first, length), "excess": np.ceil((counts - limit) * PARTS).astype(np.int64)})
 
-    return texts.mapInArrow(mine, "bit long")
+    reported = texts.mapInArrow(mine, "key long, excess long").groupBy("key").agg(F.sum("excess").alias("excess"))
+    enough = int((1 - SLACK) * mining.support * PARTS) - 1  # less by one for rounded sums
+    return reported.where(F.col("excess") >= enough).select(F.pmod("key", F.lit(mining.filter_bits)).alias("bit"))
 
 
 def bitmap(bits: DataFrame, size: int) -> np.ndarray:
@@ -192,8 +207,8 @@ def phrase_counts(texts: DataFrame, totals: dict[str, int], mining: Mining) -> D
         bits = chosen.value
         for lang, shard in shards(batches, 2 * mining.shard_bytes):
 
-            def named(_, first: np.ndarray, length: int, shard=shard) -> np.ndarray:
-                bit = shard.bits(first, length, mining.filter_bits)
+            def named(_, first: np.ndarray, length: int, lang=lang, shard=shard) -> np.ndarray:
+                bit = shard.keys(lang, first, length) & (mining.filter_bits - 1)
                 return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
             for length, first, counts in shard.phrases(mining.longest, named):

@@ -50,6 +50,10 @@ SLACK = 0.75
 PARTS = 1024
 #: A shard is mined in memory and holds about this many bytes of text.
 SHARD_BYTES = 24 << 20
+#: A task of the second pass goes through this many shards and adds up their counts.
+SHARDS_COUNTED = 8
+#: Counts that such a task holds before it passes them on.
+HELD_ROWS = 1_000_000
 #: Bits of the bitmap that names the phrases to count: a power of two, 8 MB.
 FILTER_BITS = 1 << 26
 #: Bits in one row of Spark's bitmap aggregates.
@@ -199,13 +203,21 @@ def bitmap(bits: DataFrame, size: int) -> np.ndarray:
     return whole
 
 
-def phrase_counts(texts: DataFrame, totals: dict[str, int], mining: Mining) -> DataFrame:
-    """(lang, phrase, length, f) of all phrases with enough places, counted exactly."""
-    chosen = texts.sparkSession.sparkContext.broadcast(bitmap(frequent_somewhere(texts, totals, mining), mining.filter_bits))
+def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Counts of the same phrase added up."""
+    if not parts:
+        return []
+    total = pa.Table.from_batches(parts).group_by(["lang", "phrase", "length"]).aggregate([("f", "sum")])
+    return total.rename_columns(["lang", "phrase", "length", "f"]).to_batches(100_000)
+
+
+def phrase_counts(texts: DataFrame, chosen: np.ndarray, mining: Mining) -> DataFrame:
+    """(lang, phrase, length, f) of the phrases that the bitmap names and that have enough places, counted exactly."""
+    named_bits = texts.sparkSession.sparkContext.broadcast(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = chosen.value
-        for lang, shard in shards(batches, 2 * mining.shard_bytes):
+        bits, held = named_bits.value, []
+        for lang, shard in shards(batches, mining.shard_bytes):
 
             def named(_, first: np.ndarray, length: int, lang=lang, shard=shard) -> np.ndarray:
                 bit = shard.keys(lang, first, length) & (mining.filter_bits - 1)
@@ -214,7 +226,13 @@ def phrase_counts(texts: DataFrame, totals: dict[str, int], mining: Mining) -> D
             for length, first, counts in shard.phrases(mining.longest, named):
                 for k in range(0, len(first), 100_000):
                     some = shard.texts(first[k : k + 100_000], length)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(some)), "phrase": some, "length": np.full(len(some), length, np.int32), "f": counts[k : k + 100_000]})
+                    held.append(pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(some)), "phrase": some, "length": np.full(len(some), length, np.int32), "f": counts[k : k + 100_000]}))
+            if sum(len(b) for b in held) > HELD_ROWS:
+                held = merged(held)
+                if sum(len(b) for b in held) > HELD_ROWS // 2:
+                    yield from held
+                    held = []
+        yield from merged(held)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, length int, f long")
     return counted.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= mining.support)
@@ -238,9 +256,10 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining(), top: int = 200
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = count_words(texts).collect()
     totals = {r["lang"]: r["n"] for r in found}
+    tasks = lambda size: texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, sum(r["size"] for r in found) // size))
     # One shard a task: the larger the shards, the fewer phrases are frequent in one of them only.
-    texts = texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, sum(r["size"] for r in found) // mining.shard_bytes))
-    counts = stored(phrase_counts(texts, totals, mining), "phrase-counts")
+    chosen = bitmap(frequent_somewhere(tasks(mining.shard_bytes), totals, mining), mining.filter_bits)
+    counts = stored(phrase_counts(tasks(SHARDS_COUNTED * mining.shard_bytes), chosen, mining), "phrase-counts")
     phrases = counts.where("length > 1")
 
     words = F.split("phrase", " ")

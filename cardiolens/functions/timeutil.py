@@ -35,14 +35,18 @@ def hours_between(later: Column, earlier: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(float(_MICROS_PER_HOUR))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a UTC wall-clock time, as a whole number."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def utc_instant(ts: Column) -> Column:
     """A UTC wall-clock ``TIMESTAMP_NTZ`` as the ``TIMESTAMP`` instant it names.
 
     Exact whatever the session time zone: the microseconds since the epoch
     are counted on the wall clock, then read as an instant.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def with_instants(df: DataFrame, columns) -> DataFrame:

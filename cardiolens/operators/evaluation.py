@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolens.functions.metrics import metric_columns, ratio
+from cardiolens.session import checkpointed
 
 OUTCOMES = {"TP": (1.0, 1.0), "TN": (0.0, 0.0), "FP": (0.0, 1.0), "FN": (1.0, 0.0)}
 
@@ -59,29 +60,34 @@ def binary_metrics(counts: DataFrame) -> DataFrame:
 
 
 def cumulative_below(
-    df: DataFrame, key: str, value_cols: Sequence[str], buckets: int = 1024
+    df: DataFrame, key: str, value_cols: Sequence[str], buckets: int = 1024, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Adds ``<v>_below`` = sum of v over rows whose key is smaller, for rows with distinct keys."""
+    """Adds ``<v>_below`` = sum of v over rows whose key is smaller, for rows with distinct keys.
+
+    With ``by``, keys are distinct and sums are taken within each group of these
+    columns. All groups share the cut points, so no bucket of a group is larger
+    than a bucket of the whole table.
+    """
     qs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, qs, 10 * buckets)).first()[0] or []
     inner = sorted({float(b) for b in bounds if b is not None and b == b and abs(b) != float("inf")})
     splits = [float("-inf"), *(inner or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="_bucket", handleInvalid="keep").transform(df)
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most buckets + 1 rows: the single-partition window and the broadcast are bounded.
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most buckets + 1 rows a group.
     offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
+        *by, "_bucket", *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
     )
-    within = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    out = bucketed.join(F.broadcast(offsets), "_bucket")
+    within = Window.partitionBy(*by, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    out = bucketed.join(offsets if by else F.broadcast(offsets), [*by, "_bucket"])
     for v in value_cols:
         out = out.withColumn(f"{v}_below", F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0)))
     return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
 
 
-def _score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    return df.groupBy(F.col(score).cast("double").alias("score")).agg(
+def _score_counts(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    return df.groupBy(*by, F.col(score).cast("double").alias("score")).agg(
         F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
     )
 
@@ -91,16 +97,21 @@ def area_under_roc(df: DataFrame, label: str = "label", score: str = "probabilit
     return area_under_counts(_score_counts(df, label, score))
 
 
-def area_under_counts(counts: DataFrame) -> DataFrame:
+def area_under_roc_by(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "probability") -> DataFrame:
+    """area_under_roc within each group of the given columns, all groups at once."""
+    return area_under_counts(checkpointed(_score_counts(df, label, score, by)), by)
+
+
+def area_under_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The same from the positives (pos) and negatives (neg) of every distinct score."""
-    ranked = cumulative_below(counts, "score", ["pos", "neg"])
-    agg = ranked.agg(
+    ranked = cumulative_below(counts, "score", ["pos", "neg"], by=by)
+    agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
     auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / F.col("_p").cast("double") / F.col("_n"))
-    return agg.select(auc.cast("double").alias("auc"))
+    return agg.select(*by, auc.cast("double").alias("auc"))
 
 
 def binary_auc(counts) -> float | None:

@@ -27,16 +27,16 @@ LINE_COLUMNS = ("line_id", "batch_id", "site_id", "line_no", "collected_at", "re
 
 
 def classify_lines(
-    lines: DataFrame, manifest: DataFrame, codebook: Codebook, deduplicated: bool = False
+    lines: DataFrame, manifest: DataFrame, codebook: Codebook, deduplicated: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Every landed line with status, field_count, the 18 codes and its first error."""
+    """Every landed line with status, field_count, the 18 codes and its first error; ``keep`` names more columns to pass on."""
     staged = with_landing_status(lines, manifest, deduplicated)
     fields = field_columns()
     encoded = with_codes_and_errors(
         staged,
         codebook,
         fields={c.name: fields[c.name] for c in codebook.columns},
-        keep=[*LINE_COLUMNS, "landing", "skip_header", "field_count"],
+        keep=[*LINE_COLUMNS, *keep, "landing", "skip_header", "field_count"],
     )
     n = len(codebook.columns)
     status = (
@@ -49,6 +49,7 @@ def classify_lines(
     ok18 = F.col("field_count") == n
     return encoded.select(
         *LINE_COLUMNS,
+        *keep,
         status.alias("status"),
         "field_count",
         *[F.when(ok18, F.col(c.name)).alias(c.name) for c in codebook.columns],

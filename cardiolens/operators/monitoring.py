@@ -20,6 +20,7 @@ def manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         lines.groupBy("batch_id")
         .agg(
             F.count_distinct("line_no").alias("_lines"),
+            F.bool_or(F.col("line_no") == 1).alias("_first"),
             F.count_distinct("received_at").alias("deliveries"),
             F.min("site_id").alias("_line_site"),
         )
@@ -29,10 +30,8 @@ def manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     both = m.join(per_file, "batch_id", "full_outer")
     has_lines = F.col("_lines").isNotNull()
-    landed = F.when(
-        has_lines,
-        F.col("_lines") - F.when(F.coalesce(F.col("header"), F.lit(False)), F.lit(1)).otherwise(F.lit(0)),
-    ).otherwise(F.lit(0))
+    header_landed = F.coalesce(F.col("header") & F.col("_first"), F.lit(False)).cast("int")
+    landed = F.when(has_lines, F.col("_lines") - header_landed).otherwise(F.lit(0))
     status = (
         F.when(F.col("_listed").isNull(), F.lit("unlisted"))
         .when(~has_lines, F.lit("missing"))

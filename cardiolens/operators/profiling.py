@@ -261,6 +261,27 @@ def label_rate_by_answer(
     )
 
 
+def label_rate_cube(rows: DataFrame, label: str = LABEL, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """Label rates by site, month and answer with every subtotal, from one pass over the rows.
+
+    rows: site_id, month (may be null), the label and the features. by_site,
+    by_month and by_answer tell whether a row stands for one value or for all of
+    them, which keeps rows of an unknown month apart from rows over all months.
+    Each row is counted once per answer and once for itself; everything after
+    that first aggregation works on its small result.
+    """
+    whole = F.struct(F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("code"))
+    answers = F.array(whole, *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("code")) for f in features])
+    cells = rows.select("site_id", "month", F.col(label).alias("_label"), F.inline(answers)).groupBy("site_id", "month", "feature", "code")
+    cells = cells.agg(F.count("*").alias("n"), F.count_if(F.col("_label") == 1.0).alias("y"))
+    answer = ["feature", "code"]
+    kinds = [[F.col(c) for c in [*own, *answer]] for own in (["site_id", "month"], ["site_id"], ["month"], [])]
+    totals = cells.groupingSets(kinds, "site_id", "month", *answer).agg(
+        (F.grouping("site_id") == 0).alias("by_site"), (F.grouping("month") == 0).alias("by_month"), F.sum("n").alias("lines"), F.sum("y").alias("yes")
+    )
+    return totals.select("by_site", "by_month", F.col("feature").isNotNull().alias("by_answer"), "site_id", "month", *answer, "lines", "yes", (F.col("yes") / F.col("lines")).alias("rate"))
+
+
 def duplicate_groups(df: DataFrame, columns: Sequence[str] = FIELDS, id_col: str = "id") -> DataFrame:
     """Groups of two or more rows equal in every column: first_id, points, ids, label."""
     return (

@@ -50,6 +50,12 @@ def write_encoded_text(encoded: DataFrame, path: str, id_col: str = "id") -> Dat
     return text
 
 
+def save_lines(classified: DataFrame, out: str) -> None:
+    """Write the encoded table and the quarantine of classified lines."""
+    accepted_rows(classified).write.mode("overwrite").parquet(f"{out}/encoded")
+    rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
+
+
 def prepare_and_profile(
     spark: SparkSession,
     lines: DataFrame,
@@ -60,9 +66,7 @@ def prepare_and_profile(
     """Run the whole preparation job and return the saved encoded table."""
     cb = codebook if isinstance(codebook, Codebook) else Codebook.from_table(codebook)
     out = out_dir.rstrip("/")
-    classified = stored(classify_lines(lines, manifest, cb), "classified-lines")
-    accepted_rows(classified).write.mode("overwrite").parquet(f"{out}/encoded")
-    rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejected")
+    save_lines(stored(classify_lines(lines, manifest, cb), "classified-lines"), out)
     encoded = spark.read.parquet(f"{out}/encoded")
     encoded_text(encoded).select("line").write.mode("overwrite").text(f"{out}/encoded_text")
     # One pass over the saved table gives the class counts and the histogram ranges.

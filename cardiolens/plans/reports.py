@@ -6,17 +6,20 @@ tables; none prints or collects rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardiolens.functions.hashing import tag_hash
 from cardiolens.functions.metrics import metric_columns
 from cardiolens.operators.evaluation import area_under_roc, binary_auc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
 from cardiolens.operators.neighbours import knn_classify, knn_within_groups, majority_vote, standardize_features
 from cardiolens.operators.splits import split_exact, split_exact_within, split_random
+from cardiolens.operators.tuning import cross_validate
 from cardiolens.session import checkpointed
 
 
@@ -94,6 +97,24 @@ def logistic_run(
     return LogisticRun(model, train, test, scored, coefficient_table(spark, model))
 
 
+def tune_logistic(spark: SparkSession, points: DataFrame, out_dir: str, penalties: Sequence[float] = (0.001, 0.01, 0.1, 0.3, 1.0), folds: int = 5, train_percent: int = 80) -> DataFrame:
+    """Choose the penalty by cross-validation on the train side: reg_param, mean_auc, best.
+
+    The best setting is fitted again on all train points and saved under
+    ``out_dir/model``; ``out_dir/report`` gets its penalty and its area under ROC
+    on the test points, which play no part in the choice.
+    """
+    split = checkpointed(split_random(points, "id", train_percent).withColumn("fold", F.pmod(tag_hash("fold", "id"), F.lit(folds))))
+    train = split.where(F.col("split") == "train")
+    table = cross_validate(train.select("label", "features", "fold"), penalties, folds)
+    best = table.where("best").first()
+    if best:
+        model = fit_logistic(train, reg_param=best["reg_param"], model_path=f"{out_dir}/model")
+        test_auc = area_under_roc(score_logistic(model, split.where(F.col("split") == "test")))
+        test_auc.select(F.lit(best["reg_param"]).alias("reg_param"), F.col("auc").alias("test_auc")).write.parquet(f"{out_dir}/report")
+    return table
+
+
 def preview_positives(scored: DataFrame, n: int = 50) -> DataFrame:
     """The n predicted positives with the smallest ids: id, label, features, probability, prediction."""
     return (

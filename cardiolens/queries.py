@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import answers as ans
-from cardiolens.operators import evaluation, ingest, monitoring, neighbours, profiling, splits
+from cardiolens.operators import drift, evaluation, ingest, monitoring, neighbours, profiling, splits, uploads
 from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
-from cardiolens.functions.timeutil import with_instants
-from cardiolens.operators.encoding import encode_columns
-from cardiolens.plans import answer_store, incremental, prepare, reports
+from cardiolens.functions.timeutil import utc_month, with_instants
+from cardiolens.operators.encoding import code_of, encode_columns
+from cardiolens.plans import activity, answer_store, incremental, prepare, recovery, reports
 from cardiolens.schema import FEATURES, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
-from cardiolens.session import checkpointed, work_path
+from cardiolens.session import checkpointed, stored, work_path
 from cardiolens.sources import encoded_text as etext
 from cardiolens.sources.codebook import Codebook
 from cardiolens.sources.survey_lines import drop_redelivered_lines as _drop_redelivered
@@ -91,7 +91,7 @@ def encode_general_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_diabetic(spark: SparkSession, folder: str) -> DataFrame:
-    from cardiolens.operators.encoding import code_of, error_of
+    from cardiolens.operators.encoding import error_of
 
     coding = _codebook(spark, folder).by_name("diabetic")
     c = F.col("diabetic")
@@ -135,6 +135,12 @@ def answer_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return ans.answer_corrections(_answers(spark, folder))
 
 
+def active_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    sketches = activity.RespondentSketches(spark, work_path(spark, "respondent_sketches"))
+    sketches.add(table(spark, folder, "survey_answers"), "all")
+    return sketches.trailing(28)
+
+
 def merge_answers_into_encoded(spark: SparkSession, folder: str) -> DataFrame:
     store = answer_store.AnswerStore(spark, work_path(spark, "encoded_answers"), _codebook(spark, folder))
     store.merge(table(spark, folder, "survey_answers"))
@@ -193,6 +199,27 @@ def incremental_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recover_borderline_lines(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "recovered")
+    prepare.save_lines(stored(_classified(spark, folder), "classified-lines"), root)
+    job = recovery.BorderlineRecovery(spark, root, _codebook(spark, folder))
+    job.run(table(spark, folder, "survey_lines"), table(spark, folder, "upload_files"))
+    return job.recovered()
+
+
+def check_uploads_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    yes = code_of(_codebook(spark, folder).by_name("heartDisease"), F.col("heartDisease")) == 1.0
+    manifest, answers = table(spark, folder, "upload_files"), table(spark, folder, "survey_answers")
+    return uploads.check_uploads_on_arrival(_encoded_lines(spark, folder), manifest, answers, yes)
+
+
+def overlapping_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    lines, manifest = table(spark, folder, "survey_lines").withColumn("digest", F.md5("line")), table(spark, folder, "upload_files")
+    classified = ingest.classify_lines(lines, manifest, _codebook(spark, folder), keep=("digest",))
+    rows = classified.where(F.col("status") == "accepted").select("batch_id", "collected_at", "received_at", "digest")
+    return uploads.overlapping_uploads(stored(rows, "accepted-digests"), manifest)
+
+
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.manifest_reconciliation(table(spark, folder, "survey_lines"), table(spark, folder, "upload_files"))
 
@@ -292,6 +319,15 @@ def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.feature_moments(train, FEATURES)
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.feature_drift(_wide(spark, folder), _encoded_lines(spark, folder))
+
+
+def label_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _encoded_lines(spark, folder, extra=("site_id", "collected_at"))
+    return profiling.label_rate_cube(rows.withColumn("month", utc_month(F.col("collected_at"))))
+
+
 # ---------------------------------------------------------------- splits
 
 
@@ -318,11 +354,6 @@ def _exact_sides(spark: SparkSession, folder: str):
     )
 
 
-def pair_distances(spark: SparkSession, folder: str) -> DataFrame:
-    test, train = _exact_sides(spark, folder)
-    return neighbours.pair_distances(test, train)
-
-
 def knn_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     test, train = _exact_sides(spark, folder)
     return neighbours.knn_neighbours(test, train, k=21)
@@ -454,6 +485,10 @@ def logistic_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.logistic_report(run)
 
 
+def tune_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tune_logistic(spark, _points(spark, folder), work_path(spark, "tuned_logistic"))
+
+
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.model_comparison(spark, _points(spark, folder))
 

@@ -371,8 +371,6 @@ GROUP BY f.feature, f.position
 
 _KNN = f"WITH {POINTS_CTE}, {SIDES_CTE}, {NEIGHBOURS_CTE}"
 
-PAIR_DISTANCES_SQL = f"WITH {POINTS_CTE}, {SIDES_CTE}, {NEIGHBOURS_CTE} SELECT query_id, neighbour_id AS train_id, distance FROM pairs"
-
 KNN_NEIGHBOURS_SQL = f"{_KNN} SELECT query_id, rank::INT AS rank, neighbour_id, distance, label FROM neighbours"
 
 MAJORITY_VOTE_SQL = f"{_KNN} SELECT query_id, prediction, votes, neighbours FROM votes"
@@ -640,13 +638,13 @@ FROM win GROUP BY ALL
 MANIFEST_RECONCILIATION_SQL = """
 WITH per_batch AS (
     SELECT batch_id, min(site_id) AS line_site, count(DISTINCT line_no) AS lines,
-           count(DISTINCT received_at) AS deliveries
+           bool_or(line_no = 1) AS first_landed, count(DISTINCT received_at) AS deliveries
     FROM survey_lines GROUP BY batch_id
 ),
 both_sides AS (
     SELECT coalesce(u.batch_id, b.batch_id) AS batch_id, coalesce(u.site_id, b.line_site) AS site_id,
            u.declared_rows, u.batch_id IS NOT NULL AS listed, b.batch_id IS NOT NULL AS has_lines,
-           coalesce(b.lines, 0) - CASE WHEN u.header THEN 1 ELSE 0 END AS landed_lines,
+           coalesce(b.lines, 0) - CASE WHEN u.header AND b.first_landed THEN 1 ELSE 0 END AS landed_lines,
            coalesce(b.deliveries, 0) AS deliveries
     FROM upload_files u FULL JOIN per_batch b ON b.batch_id = u.batch_id
 )
@@ -671,6 +669,99 @@ SELECT site_id, count(*) AS files, quantile_disc(lag, 0.5) AS median_lag_hours,
 FROM files GROUP BY site_id
 """
 
+# ------------------------------------------------------------------ statements: uploads against other data
+
+FEATURE_DRIFT_SQL = f"""
+WITH {POINTS_CTE}, {LINE_STATUS_CTE},
+names(feature, position) AS (VALUES {", ".join(f"('{n}', {i})" for i, n in enumerate(FIELDS))}),
+old_values AS (SELECT unnest(range(18)) AS position, unnest(v) AS x FROM points),
+new_values AS (SELECT unnest(range(18)) AS position, unnest([{_FIELD_LIST}]) AS x FROM accepted),
+n AS (SELECT (SELECT count(*) FROM points) AS o, (SELECT count(*) FROM accepted) AS n),
+xs AS (SELECT position, x, count(*) FILTER (WHERE is_old) AS o, count(*) FILTER (WHERE NOT is_old) AS n
+       FROM (SELECT *, true AS is_old FROM old_values UNION ALL SELECT *, false FROM new_values) GROUP BY ALL),
+reached AS (SELECT position, sum(o) OVER w AS o, sum(n) OVER w AS n FROM xs WINDOW w AS (PARTITION BY position ORDER BY x)),
+farthest AS (SELECT r.position, max(abs(r.o / n.o::DOUBLE - r.n / n.n::DOUBLE)) AS distance FROM reached r, n GROUP BY r.position)
+SELECT names.feature, names.position::INT AS position, n.o AS old_rows, n.n AS new_rows,
+       (SELECT avg(x) FROM old_values v WHERE v.position = names.position) AS old_mean,
+       (SELECT avg(x) FROM new_values v WHERE v.position = names.position) AS new_mean,
+       f.distance
+FROM names CROSS JOIN n LEFT JOIN farthest f ON f.position = names.position
+"""
+
+RECOVER_BORDERLINE_LINES_SQL = f"""
+WITH {LINE_STATUS_CTE.split('cells AS')[0]}
+broken AS (
+    SELECT line_id, batch_id, fields FROM split_lines
+    WHERE len(fields) = 19 AND fields[12] || ',' || fields[13] IN ('No, borderline diabetes', '"No, borderline diabetes"')
+),
+cells AS (
+    SELECT line_id, unnest(range(18)) AS position,
+           unnest(fields[1:11] || ['No, borderline diabetes'] || fields[14:19]) AS value
+    FROM broken
+),
+{_CELL_CODES},
+repaired AS ({_pivot('line_id')})
+SELECT r.line_id AS id, b.batch_id, {_FIELD_LIST} FROM repaired r JOIN broken b USING (line_id) WHERE NOT r.is_error
+"""
+
+CHECK_UPLOADS_ON_ARRIVAL_SQL = f"""
+WITH {LINE_STATUS_CTE},
+files AS (
+    SELECT u.batch_id, u.site_id, u.uploaded_at, count(*) AS rows, count(*) FILTER (WHERE heartDisease = 1) AS yes
+    FROM accepted a JOIN upload_files u USING (batch_id) GROUP BY ALL
+),
+sites AS (SELECT DISTINCT uploaded_at FROM files),
+latest AS (
+    SELECT t.uploaded_at, a.response_id, arg_max(a.site_id, a.version) AS site_id,
+           arg_max(coalesce(a.heartDisease, ''), a.version) AS answer, arg_max(a.heartDisease IS NULL, a.version) AS unknown
+    FROM sites t JOIN survey_answers a ON a.received_at <= t.uploaded_at GROUP BY ALL
+),
+known AS (
+    SELECT uploaded_at, site_id, count(*) AS known, count(*) FILTER (WHERE answer IN
+           (SELECT raw_value FROM codebook WHERE column_name = 'heartDisease' AND code = 1)) AS known_yes
+    FROM latest WHERE NOT unknown GROUP BY ALL
+)
+SELECT f.batch_id, f.site_id, f.rows, f.yes, coalesce(k.known, 0) AS known, coalesce(k.known_yes, 0) AS known_yes,
+       f.yes / f.rows::DOUBLE - k.known_yes / k.known::DOUBLE AS gap
+FROM files f LEFT JOIN known k ON k.uploaded_at = f.uploaded_at AND k.site_id = f.site_id
+"""
+
+OVERLAPPING_UPLOADS_SQL = f"""
+WITH {LINE_STATUS_CTE},
+usable AS (
+    SELECT u.site_id, a.batch_id, a.collected_at, a.received_at, l.line
+    FROM accepted a JOIN upload_files u USING (batch_id) JOIN survey_lines l ON l.line_id = a.id
+),
+spans AS (
+    SELECT site_id, batch_id, min(collected_at) AS first, max(collected_at) AS last
+    FROM usable WHERE collected_at <= received_at GROUP BY ALL
+),
+texts AS (SELECT DISTINCT batch_id, line FROM usable)
+SELECT a.site_id, a.batch_id, b.batch_id AS other_batch_id,
+       (epoch_us(least(a.last, b.last)) - epoch_us(greatest(a.first, b.first))) / 3600000000.0 AS overlap_hours,
+       (SELECT count(*) FROM texts x JOIN texts y ON x.line = y.line WHERE x.batch_id = a.batch_id AND y.batch_id = b.batch_id) AS shared_lines
+FROM spans a JOIN spans b ON a.site_id = b.site_id AND a.batch_id < b.batch_id AND a.first <= b.last AND b.first <= a.last
+"""
+
+LABEL_RATE_CUBE_SQL = f"""
+WITH {LINE_STATUS_CTE},
+months AS (SELECT *, date_trunc('month', collected_at)::DATE AS month FROM accepted),
+answers AS (
+    SELECT site_id, month, heartDisease, unnest([{", ".join(f"'{n}'" for n in CATEGORICAL_FEATURES)}]) AS feature,
+           unnest([{", ".join(CATEGORICAL_FEATURES)}]) AS code
+    FROM months
+),
+both_kinds AS (
+    SELECT grouping(site_id) = 0 AS by_site, grouping(month) = 0 AS by_month, true AS by_answer, site_id, month, feature, code,
+           count(*) AS lines, count(*) FILTER (WHERE heartDisease = 1) AS yes
+    FROM answers GROUP BY GROUPING SETS ((site_id, month, feature, code), (site_id, feature, code), (month, feature, code), (feature, code))
+    UNION ALL
+    SELECT grouping(site_id) = 0, grouping(month) = 0, false, site_id, month, NULL, NULL, count(*), count(*) FILTER (WHERE heartDisease = 1)
+    FROM months GROUP BY CUBE (site_id, month)
+)
+SELECT *, yes / lines::DOUBLE AS rate FROM both_kinds WHERE lines > 0
+"""
+
 
 def sql_statements() -> dict[str, str]:
     """Query name to its SQL statement, for every query that has one."""

@@ -32,8 +32,8 @@ from cardiolens.session import stored
 
 # Trailing commas at the very end of the text (\z, so a final "\r" keeps them).
 _TRAILING_COMMAS = r",+\z"
-# Stands in for commas inside quotes while a quoted line is split.
-_HIDDEN_COMMA = "\u0001"
+# A comma and the field after it: text outside quotes, and quoted text with its commas; an unclosed quote runs to the end.
+_COMMA_AND_FIELD = r'(?s)\G,((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # A field wholly wrapped in double quotes.
 _QUOTED_FIELD = r'(?s)\A"(.*)"\z'
 
@@ -43,21 +43,15 @@ STATUSES = ("redelivered", "header", "dropped", "error", "accepted")
 def split_fields(line: Column, quoted: Column) -> Column:
     """The line's fields as array<string>, by the comma and quoting rules.
 
-    Quotes are read left to right as in CSV: splitting the text at double
-    quotes, every second piece lies inside quotes, so its commas are hidden
-    before the split at commas and restored after it. An unclosed quote keeps
-    the rest of the line in one field.
+    Quotes are read left to right as in CSV: a comma between an odd quote and
+    the next one does not split. An unclosed quote keeps the rest of the line
+    in one field.
     """
     text = F.regexp_replace(line, _TRAILING_COMMAS, "")
     plain = F.split(text, ",", -1)
-    pieces = F.split(text, '"', -1)
-    masked = F.array_join(
-        F.transform(pieces, lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_HIDDEN_COMMA))).otherwise(p)),
-        '"',
-    )
     quoted_fields = F.transform(
-        F.split(masked, ",", -1),
-        lambda f: F.regexp_replace(F.replace(f, F.lit(_HIDDEN_COMMA), F.lit(",")), _QUOTED_FIELD, "$1"),
+        F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_COMMA_AND_FIELD), F.lit(1)),
+        lambda f: F.regexp_replace(f, _QUOTED_FIELD, "$1"),
     )
     # A line without a double quote splits the same either way; the quote-aware path is slower.
     use_quotes = F.coalesce(quoted, F.lit(False)) & text.contains('"')

@@ -65,3 +65,17 @@ def test_encoded_text_round_trips(spark):
     line = encoded_text(spark.createDataFrame([(1, *codes)], schema)).collect()[0]
     assert [float(x) for x in line.line.split(",")] == codes
     assert line.line.startswith("1.0, 27.46, 0.0, 10.0, -1.0, ")
+
+
+def test_control_characters_in_quoted_lines_stay(spark):
+    text = QUOTED.replace("Female", "Fe\u0001male")
+    rows = read_survey_lines(_lines(spark, [(11, 1, T0, text)]), _manifest(spark)).collect()
+    assert [(r["sex"], r["diabetic"]) for r in rows] == [("Fe\u0001male", "No, borderline diabetes")]
+
+
+def test_a_header_that_never_landed_is_not_counted(spark):
+    from cardiolens.operators.monitoring import manifest_reconciliation
+
+    landed = lambda numbers: manifest_reconciliation(_lines(spark, [(10, n, T0, GOOD) for n in numbers]), _manifest(spark)).where("batch_id = 10").first()
+    assert (landed([2, 3])["landed_lines"], landed([2, 3])["status"]) == (2, "short")
+    assert (landed([1, 2, 3, 4])["landed_lines"], landed([1, 2, 3, 4])["status"]) == (3, "ok")

@@ -635,6 +635,43 @@ SELECT site_id, window_start, count(*) AS rows, count(*) FILTER (WHERE heartDise
 FROM win GROUP BY ALL
 """
 
+STREAM_COLLECTION_SESSIONS_SQL = f"""
+WITH {_LATENESS},
+kept AS (SELECT * FROM timed WHERE late IS NOT true),
+gaps AS (
+    SELECT *, coalesce(collected_at - lag(collected_at) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+    FROM kept WINDOW w AS (PARTITION BY site_id ORDER BY collected_at)
+),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY site_id ORDER BY collected_at) AS session FROM gaps)
+SELECT site_id, min(collected_at) AS session_start, max(collected_at) AS last_at, count(*) AS rows,
+       count(*) FILTER (WHERE heartDisease = 1) AS yes
+FROM numbered GROUP BY site_id, session
+"""
+
+STREAM_UPLOAD_COMPLETION_SQL = """
+WITH landed AS (
+    SELECT l.batch_id, l.line_no, min(l.received_at) AS landed_at
+    FROM survey_lines l LEFT JOIN upload_files u USING (batch_id)
+    WHERE u.batch_id IS NULL OR (abs(epoch_us(l.received_at) - epoch_us(u.uploaded_at)) <= 2592000000000
+                                 AND NOT (u.header AND l.line_no = 1))
+    GROUP BY ALL
+),
+counted AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY landed_at) AS n FROM landed),
+files AS (
+    SELECT batch_id, u.batch_id IS NOT NULL AS listed, uploaded_at, declared_rows
+    FROM (SELECT batch_id FROM upload_files UNION SELECT batch_id FROM survey_lines) LEFT JOIN upload_files u USING (batch_id)
+),
+totals AS (
+    SELECT f.batch_id, f.listed, f.uploaded_at, f.declared_rows, count(c.n) AS landed_lines,
+           min(c.landed_at) FILTER (WHERE c.n >= f.declared_rows) AS complete_at
+    FROM files f LEFT JOIN counted c ON c.batch_id = f.batch_id GROUP BY ALL
+)
+SELECT batch_id, uploaded_at, landed_lines, complete_at,
+       CASE WHEN NOT listed THEN 'unlisted' WHEN landed_lines = 0 THEN 'missing' WHEN declared_rows IS NULL THEN 'undeclared'
+            WHEN complete_at IS NOT NULL THEN 'complete' ELSE 'incomplete' END AS status
+FROM totals
+"""
+
 MANIFEST_RECONCILIATION_SQL = """
 WITH per_batch AS (
     SELECT batch_id, min(site_id) AS line_site, count(DISTINCT line_no) AS lines,

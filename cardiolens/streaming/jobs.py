@@ -63,3 +63,8 @@ def stream_daily_class_balance(spark, landing, manifest, codebook, root, files_p
 def stream_sliding_site_counts(spark, landing, manifest, codebook, root, files_per_trigger=1) -> DataFrame:
     stream_line_profiles(spark, landing, manifest, codebook, root, ("sliding",), files_per_trigger)
     return profiles.sliding_site_counts(spark, root)
+
+
+def stream_collection_sessions(spark, landing, manifest, codebook, root, files_per_trigger=1) -> DataFrame:
+    stream_line_profiles(spark, landing, manifest, codebook, root, ("sessions",), files_per_trigger)
+    return profiles.collection_sessions(spark, root)

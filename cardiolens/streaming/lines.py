@@ -108,10 +108,11 @@ def batch_sink(root: str, writers: dict[str, Callable[[DataFrame], DataFrame]])
     return write
 
 
-def run_to_completion(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_completion(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = (
         stream.writeStream.foreachBatch(sink)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -4,7 +4,9 @@
 * ``daily_class_balance`` - heart-disease counts per collection day, with late
   rows counted separately instead of silently dropped;
 * ``sliding_site_counts`` - accepted lines per site in one-hour windows
-  sliding every 15 minutes by collection time, late rows excluded.
+  sliding every 15 minutes by collection time, late rows excluded;
+* ``collection_sessions`` - spells of work per site, ended by a pause of 30
+  minutes, late rows excluded.
 
 A row is *late* when its collection time is more than ``delay`` before the
 greatest collection time among rows received strictly earlier. That is an
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardiolens.functions.timeutil import utc_date, utc_hour
+from cardiolens.functions.timeutil import epoch_micros, utc_date, utc_hour
 from cardiolens.operators.ingest import rejected_lines
 from cardiolens.session import read_if_there
 from cardiolens.streaming.lines import read_sink
@@ -57,6 +59,15 @@ SLIDING_SCHEMA = T.StructType(
         T.StructField("yes", T.LongType()),
     ]
 )
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("site_id", T.LongType()),
+        T.StructField("session_start", T.TimestampNTZType()),
+        T.StructField("last_at", T.TimestampNTZType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("yes", T.LongType()),
+    ]
+)
 _MARK_SCHEMA = T.StructType(
     [
         T.StructField("last_received", T.TimestampNTZType()),
@@ -157,6 +168,18 @@ def sliding_partial(flagged: DataFrame, width: str = "1 hour", slide: str = "15
     )
 
 
+def sessions_partial(flagged: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Sessions within each clock hour of a site, so that a busy site's rows are spread over tasks; the result joins them."""
+    window = F.session_window("collected_at", f"{pause_minutes} minutes")
+    kept = flagged.where(~F.col("late")).groupBy("site_id", F.floor(epoch_micros(F.col("collected_at")) / F.lit(3_600_000_000)).alias("_hour"), window)
+    return kept.agg(
+        F.min("collected_at").alias("session_start"),
+        F.max("collected_at").alias("last_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("heartDisease") == 1.0).alias("yes"),
+    ).drop("_hour", "session_window")
+
+
 def profile_sink(spark: SparkSession, root: str, outputs=("rejects", "daily", "sliding"), delay_days: int = 7):
     """foreachBatch function for classified line batches writing the chosen partial outputs."""
 
@@ -165,7 +188,7 @@ def profile_sink(spark: SparkSession, root: str, outputs=("rejects", "daily", "s
         try:
             if "rejects" in outputs:
                 rejects_partial(batch).write.mode("overwrite").parquet(f"{root}/rejects/micro_batch={batch_id}")
-            if "daily" in outputs or "sliding" in outputs:
+            if set(outputs) & {"daily", "sliding", "sessions"}:
                 rows = (
                     batch.where((F.col("status") == "accepted") & F.col("collected_at").isNotNull())
                     .select("site_id", "collected_at", "received_at", "heartDisease")
@@ -179,6 +202,8 @@ def profile_sink(spark: SparkSession, root: str, outputs=("rejects", "daily", "s
                         sliding_partial(flagged).write.mode("overwrite").parquet(
                             f"{root}/sliding/micro_batch={batch_id}"
                         )
+                    if "sessions" in outputs:
+                        sessions_partial(flagged).write.mode("overwrite").parquet(f"{root}/sessions/micro_batch={batch_id}")
                 finally:
                     rows.unpersist()
         finally:
@@ -197,3 +222,17 @@ def sliding_site_counts(spark: SparkSession, root: str) -> DataFrame:
     return parts.groupBy("site_id", "window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("yes").cast("bigint").alias("yes")
     )
+
+
+def collection_sessions(spark: SparkSession, root: str, pause_minutes: int = 30) -> DataFrame:
+    """All partial sessions joined: those less than a pause apart are one, whichever micro-batch they came in."""
+    parts = read_sink(spark, root, "sessions", SESSION_SCHEMA)
+    length = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("last_at")) / F.lit(1_000_000)
+    reach = F.make_interval(mins=F.lit(pause_minutes), secs=length.cast("decimal(18,6)"))
+    merged = parts.groupBy("site_id", F.session_window("session_start", reach)).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("last_at").alias("last_at"),
+        F.sum("rows").alias("rows"),
+        F.sum("yes").alias("yes"),
+    )
+    return merged.select("site_id", "session_start", "last_at", "rows", "yes")

@@ -8,19 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.functions.hashing import tag_hash
 from cardiolens.functions.metrics import metric_columns
+from cardiolens.operators.encoding import with_codes_and_errors
 from cardiolens.operators.evaluation import area_under_roc, binary_auc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
 from cardiolens.operators.neighbours import knn_classify, knn_within_groups, majority_vote, standardize_features
 from cardiolens.operators.splits import split_exact, split_exact_within, split_random
 from cardiolens.operators.tuning import cross_validate
+from cardiolens.schema import FEATURES
 from cardiolens.session import checkpointed
+from cardiolens.sources.codebook import Codebook
+from cardiolens.sources.tables import latest_by_key
 
 
 def knn_predictions(points: DataFrame, k: int = 21, test_fraction: float = 0.7) -> DataFrame:
@@ -97,6 +102,24 @@ def logistic_run(
     return LogisticRun(model, train, test, scored, coefficient_table(spark, model))
 
 
+def score_respondents(points: DataFrame, answers: DataFrame, codebook: Codebook) -> DataFrame:
+    """Probability of heart disease for every respondent's latest answers, by the model fitted on the points' train side.
+
+    Result: response_id, version, status, probability, prediction. status is
+    'error' for a bad number or an answer without a code, else 'incomplete' where
+    a feature is missing, else 'scored'; only scored rows have the last two.
+    """
+    model = fit_logistic(split_random(points).where(F.col("split") == "train"))
+    latest = latest_by_key(answers.select("response_id", "version", *FEATURES), "response_id", "version")
+    coded = with_codes_and_errors(latest, codebook, {f: F.col(f) for f in FEATURES}, keep=["response_id", "version"])
+    whole = reduce(Column.__and__, [F.col(f).isNotNull() for f in FEATURES])
+    status = F.when(F.col("error_reason").isNotNull(), "error").when(~whole, "incomplete").otherwise("scored")
+    zero = F.lit(0.0)
+    ready = coded.select("response_id", "version", status.alias("status"), F.array(*[F.coalesce(F.col(f), zero) for f in FEATURES]).alias("features"))
+    shown = lambda c: F.when(F.col("status") == "scored", F.col(c)).alias(c)
+    return score_logistic(model, ready).select("response_id", "version", "status", shown("probability"), shown("prediction"))
+
+
 def tune_logistic(spark: SparkSession, points: DataFrame, out_dir: str, penalties: Sequence[float] = (0.001, 0.01, 0.1, 0.3, 1.0), folds: int = 5, train_percent: int = 80) -> DataFrame:
     """Choose the penalty by cross-validation on the train side: reg_param, mean_auc, best.
 

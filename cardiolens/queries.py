@@ -485,6 +485,10 @@ def logistic_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.logistic_report(run)
 
 
+def score_respondents(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_respondents(_points(spark, folder), table(spark, folder, "survey_answers"), _codebook(spark, folder))
+
+
 def tune_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tune_logistic(spark, _points(spark, folder), work_path(spark, "tuned_logistic"))
 

@@ -15,11 +15,10 @@ Rules:
   files a comma inside double quotes does not split and a fully quoted field
   loses its quotes; nothing is trimmed or re-cased.
 
-Scale: the re-delivery rule is the only shuffle. It is keyed by
-(batch_id, line_no), so no site or file becomes one task, and the manifest
-join is left to adaptive execution (a broadcast when the manifest is small, a
-skew-aware sort-merge join otherwise). The rule's window reuses the join's
-partitioning when the join shuffles on batch_id.
+Scale: the lines are joined once, with one small row per file that holds its
+manifest flags and where its re-delivered copies lie. Adaptive execution
+broadcasts these rows while they are few; beyond that one shuffle on batch_id
+serves both rules.
 """
 
 from __future__ import annotations
@@ -58,42 +57,55 @@ def split_fields(line: Column, quoted: Column) -> Column:
     return F.when(use_quotes, quoted_fields).otherwise(plain)
 
 
-def with_landing_number(lines: DataFrame, name: str = "landing") -> DataFrame:
-    """Number the landings of every (batch_id, line_no) from 1, by line_id.
+def redelivered_ranges(lines: DataFrame) -> DataFrame:
+    """(batch_id, copies) of the files with lines that landed more than once.
 
-    Few files are delivered twice. Those with a repeated line number are found
-    from the two key columns alone, and only their lines are shuffled and sorted.
+    copies: ranges (first, last) of line_id in which the file has nothing but
+    later copies. A file delivered again in one go has one such range. Files are
+    found by their row count against a bitmap of their line numbers, a small row
+    per file, so few lines are looked at one by one.
     """
-    again = lines.groupBy("batch_id", "line_no").agg(F.count("*").alias("_n")).where("_n > 1").select("batch_id").distinct()
-    again = stored(again, "delivered-again")
-    first = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
-    once = lines.join(again, "batch_id", "left_anti").withColumn(name, F.lit(1))
-    twice = lines.join(again, "batch_id", "left_semi").withColumn(name, F.row_number().over(first))
-    return once.unionByName(twice).select(*lines.columns, name)
+    numbers = lines.groupBy("batch_id", F.bitmap_bucket_number("line_no")).agg(
+        F.count("*").alias("n"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))).alias("distinct")
+    )
+    again = stored(numbers.where(F.col("n") > F.col("distinct")).select("batch_id").distinct(), "delivered-again")
+    landings = Window.partitionBy("batch_id", "line_no").orderBy("line_id")
+    in_file = Window.partitionBy("batch_id").orderBy("line_id")
+    rows = lines.select("batch_id", "line_no", "line_id").join(again, "batch_id", "left_semi")
+    rows = rows.withColumn("copy", F.row_number().over(landings) > 1)
+    # Copies with the same number of first landings before them follow one another.
+    rows = rows.withColumn("run", F.count_if(~F.col("copy")).over(in_file)).where("copy")
+    ranges = rows.groupBy("batch_id", "run").agg(F.struct(F.min("line_id").alias("first"), F.max("line_id").alias("last")).alias("range"))
+    return stored(ranges.groupBy("batch_id").agg(F.collect_list("range").alias("copies")), "copies")
+
+
+def is_copy(copies: Column, line_id: Column) -> Column:
+    """Whether a line lies in one of its file's ranges of copies."""
+    return F.coalesce(F.exists(copies, lambda r: line_id.between(r["first"], r["last"])), F.lit(False))
 
 
 def with_landing_status(lines: DataFrame, manifest: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Every landed line with ``landing`` (1 = first landing), ``skip_header`` and ``fields``.
+    """Every landed line with ``landing`` (1 = first landing, 2 = a later copy), ``skip_header`` and ``fields``.
 
     ``fields`` (array<string>) and ``field_count`` are null for re-delivered
     copies and skipped headers; every other line has them. With
     ``deduplicated=True`` the input already holds first landings only (as a
-    stream after its de-duplication state) and no window is applied.
+    stream after its de-duplication state).
     """
-    flags = manifest.select(
-        "batch_id", F.col("header").alias("_header"), F.col("quoted").alias("_quoted")
-    )
-    landed = lines.join(flags, "batch_id", "left")
-    landed = landed.withColumn("landing", F.lit(1)) if deduplicated else with_landing_number(landed)
+    files = manifest.select("batch_id", F.col("header").alias("_header"), F.col("quoted").alias("_quoted"))
+    if deduplicated:
+        landed = lines.join(files, "batch_id", "left").withColumn("landing", F.lit(1))
+    else:
+        # All that is known about a file is put together first, so the lines are read and joined once.
+        files = files.join(redelivered_ranges(lines), "batch_id", "full_outer")
+        copy = is_copy(F.col("copies"), F.col("line_id"))
+        landed = lines.join(files, "batch_id", "left").withColumn("landing", F.when(copy, 2).otherwise(1)).drop("copies")
     skip_header = (F.col("landing") == 1) & F.coalesce(F.col("_header"), F.lit(False)) & (F.col("line_no") == 1)
     parsed = F.when((F.col("landing") == 1) & ~skip_header, split_fields(F.col("line"), F.col("_quoted")))
-    return (
-        landed.withColumn("skip_header", skip_header)
-        .withColumn("fields", parsed)
-        .withColumn("field_count", F.size("fields"))
-        .withColumn("field_count", F.when(F.col("fields").isNotNull(), F.col("field_count").cast("int")))
-        .drop("_header", "_quoted")
-    )
+    # A generator's output is worked out once per line; a plain column would be split again for each of its uses.
+    split_once = F.inline(F.array(F.struct(skip_header.alias("skip_header"), parsed.alias("fields"))))
+    landed = landed.select(*[c for c in landed.columns if c not in ("_header", "_quoted")], split_once)
+    return landed.withColumn("field_count", F.when(F.col("fields").isNotNull(), F.size("fields").cast("int")))
 
 
 def field_columns(fields: Column | None = None) -> dict[str, Column]:
@@ -117,4 +129,4 @@ def read_survey_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def drop_redelivered_lines(lines: DataFrame) -> DataFrame:
     """Keep the first landing (smallest line_id) of every (batch_id, line_no)."""
-    return with_landing_number(lines, "_landing").where(F.col("_landing") == 1).drop("_landing")
+    return lines.join(redelivered_ranges(lines), "batch_id", "left").where(~is_copy(F.col("copies"), F.col("line_id"))).select(*lines.columns)

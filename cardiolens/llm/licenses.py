@@ -2,9 +2,11 @@
 
 All templates are in one generalised suffix automaton over words. Streaming a
 file through it gives, at every word, the longest run that occurs in a template.
-Long runs are chained into the template words they cover; a licence is reported
-when its template is covered well enough. Short phrases that name a licence are
-found in the same pass, at every place.
+Long runs are chained: each next run must follow the one before it closely in the
+file, and further on in the template. A licence is reported, with the words it
+spans, when its best chain covers enough of the template, so fragments that are
+scattered or out of order don't add up to one. Short phrases that name a licence
+are found in the same pass, at every place.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ TEMPLATES = {
 }
 #: Shortest run of words that counts towards a template, and the share of it that must be covered.
 MIN_RUN, MIN_COVER = 4, 0.5
+#: Most words in a file between two runs of one chain.
+MAX_GAP = 30
 
 
 class LicenceAutomaton:
@@ -45,7 +49,7 @@ class LicenceAutomaton:
     def __init__(self, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES):
         self.next: list[dict[str, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[dict[str, int]] = [{}]
+        self.ends: list[dict[str, set[int]]] = [{}]
         self.labels = dict(phrases)
         self.sizes = {name: len(text.split()) for name, text in templates.items()}
         for name, text in [*((None, p) for p in phrases), *templates.items()]:
@@ -53,11 +57,11 @@ class LicenceAutomaton:
             for place, word in enumerate(text.split()):
                 last = self._extend(last, word)
                 if name:
-                    self.ends[last].setdefault(name, place)
+                    self.ends[last].setdefault(name, set()).add(place)
         longest_first = sorted(range(1, len(self.next)), key=lambda v: -self.length[v])
         for v in longest_first:
-            for name, place in self.ends[v].items():
-                self.ends[self.link[v]].setdefault(name, place)
+            for name, places in self.ends[v].items():
+                self.ends[self.link[v]].setdefault(name, set()).update(places)
         named = {}
         for phrase in phrases:
             state = 0
@@ -82,7 +86,7 @@ class LicenceAutomaton:
         if self.length[target] == self.length[state] + 1:
             return target
         own = self._state(self.length[state] + 1, self.next[target], self.link[target])
-        self.ends[own] = dict(self.ends[target])
+        self.ends[own] = {name: set(places) for name, places in self.ends[target].items()}
         self.link[target] = own
         while state >= 0 and self.next[state].get(word) == target:
             self.next[state][word] = own
@@ -100,12 +104,12 @@ class LicenceAutomaton:
         return new
 
     def scan(self, words: list[str], at: int, places: list, runs: list) -> None:
-        """Stream words that begin at place `at`; add (place, label) of phrases and (length, state) of longest runs."""
+        """Stream words that begin at place `at`; add (place, label) of phrases and (last place, length, state) of longest runs."""
         state = length = 0
         for i, word in enumerate(words, at):
             if word not in self.next[state]:
                 if length >= MIN_RUN:
-                    runs.append((length, state))
+                    runs.append((i - 1, length, state))
                 while state and word not in self.next[state]:
                     state = self.link[state]
                     length = self.length[state]
@@ -115,15 +119,32 @@ class LicenceAutomaton:
                 if length >= size:
                     places.append((i - size + 1, label))
         if length >= MIN_RUN:
-            runs.append((length, state))
-
-    def cover(self, runs: list[tuple[int, int]]) -> dict[str, float]:
-        """Share of each template that the runs cover."""
-        covered: dict[str, set[int]] = {}
-        for length, state in runs:
-            for name, end in self.ends[state].items():
-                covered.setdefault(name, set()).update(range(end - length + 1, end + 1))
-        return {name: len(places) / self.sizes[name] for name, places in covered.items()}
+            runs.append((at + len(words) - 1, length, state))
+
+    def chains(self, runs: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int]]:
+        """Per template: share covered by its best chain of runs, and the chain's first and last word in the file."""
+        pieces: dict[str, list[tuple[int, int, int]]] = {}
+        for last, length, state in runs:
+            for name, ends in self.ends[state].items():
+                pieces.setdefault(name, []).extend((last, end, length) for end in ends)
+        best = {}
+        for name, own in pieces.items():
+            own.sort()
+            chains: list[tuple[int, int]] = []  # words covered up to each piece, and where its chain begins
+            for i, (last, end, length) in enumerate(own):
+                chain = (length, length - 1 - last)
+                for k in range(i - 1, -1, -1):
+                    before, end_before, _ = own[k]
+                    if before < last - length - MAX_GAP:
+                        break
+                    # Runs may share words; only what goes beyond the earlier run counts.
+                    new = min(length, last - before, end - end_before)
+                    if new > 0:
+                        chain = max(chain, (chains[k][0] + new, chains[k][1]))
+                chains.append(chain)
+            covered, first, last = max((covered, first, -own[i][0]) for i, (covered, first) in enumerate(chains))
+            best[name] = (min(1.0, covered / self.sizes[name]), -first, -last)
+        return best
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
@@ -132,9 +153,11 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
     n_base, first_word, last_word, base_labels: number, smallest and largest word
     place, and labels of the phrases. labels: those and the labels of templates
     covered by at least MIN_COVER. score: 1 with a phrase, else the best cover.
-    A null or empty text has no words, no labels and null places.
+    spans: label, first and last word, and cover of each such template. A null or
+    empty text has no words, no labels, no spans and null places.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())])
+    span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("cover", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LicenceAutomaton(phrases, templates)
@@ -160,12 +183,13 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
                 automaton.scan(names[at[a:b]].tolist(), a - int(words.first[r]), places.setdefault(r, []), runs.setdefault(r, []))
             rows = []
             for r, (doc_id, n) in enumerate(zip(piece["doc_id"].to_pylist(), np.diff(words.first).tolist(), strict=True)):
-                found, cover = places.get(r, []), automaton.cover(runs.get(r, ()))
+                found, chains = places.get(r, []), automaton.chains(runs.get(r, ()))
                 base = {label for _, label in found}
-                labels = base | {name for name, share in cover.items() if share >= MIN_COVER}
+                spans = [{"label": name, "first_word": a, "last_word": b, "cover": share} for name, (share, a, b) in sorted(chains.items()) if share >= MIN_COVER]
+                labels = base | {s["label"] for s in spans}
                 first, last = (min(found)[0], max(found)[0]) if found else (None, None)
-                rows.append((doc_id, n, len(found), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), 1.0 if found else max(cover.values(), default=0.0)))
+                rows.append((doc_id, n, len(found), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), 1.0 if found else max((c[0] for c in chains.values()), default=0.0), spans))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
-    result = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    result = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, spans array<struct<label string, first_word long, last_word long, cover double>>"
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(scan, result)

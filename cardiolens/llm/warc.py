@@ -111,6 +111,11 @@ def read_records(stream) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def sample_limit(pages: int) -> int:
+    """The greatest 63-bit hash of a sampled page; about SAMPLE_PAGES have one as low, however many there are."""
+    return (2**63 - 1) * SAMPLE_PAGES // max(pages, SAMPLE_PAGES)
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record per row of (page_id, url, html); one result row per archive: path, records.
 
@@ -119,9 +124,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    total = pages.count()
-    chance = min(1.0, SAMPLE_PAGES / max(total, 1))
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(chance * 1_000_000)).select(F.substring("html", 1, SAMPLE_CHARS)).limit(2 * SAMPLE_PAGES)
+    sample = pages.where(F.shiftrightunsigned(F.xxhash64("page_id"), 1) <= sample_limit(pages.count())).select(F.substring("html", 1, SAMPLE_CHARS)).limit(2 * SAMPLE_PAGES)
     dictionary = spark.sparkContext.broadcast(train_dictionary([r[0].encode() for r in sample.collect()]))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

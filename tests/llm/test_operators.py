@@ -161,6 +161,22 @@ def test_licences(docs, empty, spark):
     assert licenses.scan_licences(docs).count() == docs.count() and licenses.scan_licences(empty).count() == 0
 
 
+def test_licence_notices_must_stand_together(spark):
+    """A whole notice is found with its span, changed and interrupted ones too; the same words scattered or in reverse order are none."""
+    notice = licenses.TEMPLATES["mit"].split()
+    parts = [notice[i : i + 4] for i in range(0, len(notice), 4)]
+    far = [w for p in parts for w in [*p, *["tree"] * 1000]]
+    backwards = [w for p in reversed(parts) for w in [*p, "tree"]]
+    changed = [*notice[:15], "changed", *notice[16:30], *["tree"] * 20, *notice[30:]]
+    rows = [(1, ["tree"] * 5 + notice + ["tree"]), (2, far), (3, backwards), (4, changed), (5, notice[:12]), (6, (notice + ["tree"] * 50) * 3)]
+    got = by_id(licenses.scan_licences(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")))
+    assert {i: r.labels for i, r in got.items()} == {1: "mit", 2: "", 3: "", 4: "mit", 5: "", 6: "mit"}
+    n = len(notice)
+    assert [tuple(s) for s in got[1].spans] == [("mit", 5, 4 + n, 1.0)]
+    assert [(s.first_word, s.last_word) for i in (4, 6) for s in got[i].spans] == [(0, n + 19), (0, n - 1)]
+    assert got[2].score < 0.1 and got[3].score < 0.2
+
+
 def test_languages_on_held_out_texts(spark, data_dir, empty):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = langid.train(docs.where("doc_id % 2 = 0"), tokenizer_bytes("piece_bpe_32k.model"), 100)
@@ -182,6 +198,12 @@ def test_fingerprints(docs, texts, empty):
     assert (21, 18) in near and all(a > b for a, b in near)
 
 
+def test_archives_of_any_number_of_pages_have_a_sample():
+    for pages in (0, 400, 10**6, 10**9, 10**13):
+        expected = pages * (warc.sample_limit(pages) + 1) / 2**63
+        assert expected == pytest.approx(min(pages, warc.SAMPLE_PAGES), rel=1e-3)
+
+
 def test_archives(spark):
     """Made-up pages: equal, empty and null payloads, and a URL with a line break."""
     pages = [(1, "http://a/", "<p>é</p>"), (2, "http://b/\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "u", "long " * 20_000)]

@@ -42,6 +42,12 @@ def _context(spark: SparkSession):
         return None
 
 
+def qualified(sc, path: str) -> str:
+    """path with its file system, which is the cluster's default one where it names none."""
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved outputs of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that persist data")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cardiolens-"))
         root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    return root if sc is None else qualified(sc, root)
 
 
 def work_path(spark: SparkSession, name: str) -> str:

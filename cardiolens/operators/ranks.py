@@ -29,15 +29,15 @@ def kth_smallest(
     )
     targets = sketch.select("_g", "n", "_bounds", k.alias("_k"))
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))
-    # One sketch row per group: a bounded broadcast.
-    placed = rows.join(F.broadcast(targets), "_g").withColumn("_b", bucket)
+    # One sketch row per group; adaptive execution broadcasts them while they are few.
+    placed = rows.join(targets, "_g").withColumn("_b", bucket)
     per_bucket = placed.groupBy("_g", "_b").agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     located = (
         per_bucket.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-        .join(F.broadcast(targets.select("_g", "_k")), "_g")
+        .join(targets.select("_g", "_k"), "_g")
         .where((F.col("_off") < F.col("_k")) & (F.col("_k") <= F.col("_off") + F.col("_c")))
         .select("_g", "_b", "_off", "_lo", "_hi")
     )
@@ -45,7 +45,7 @@ def kth_smallest(
     mixed = located.where(F.col("_lo") != F.col("_hi"))
     within = Window.partitionBy("_g").orderBy("_v")
     sorted_slice = (
-        placed.join(F.broadcast(mixed), ["_g", "_b"])
+        placed.join(mixed, ["_g", "_b"])
         .withColumn("_r", F.col("_off") + F.row_number().over(within))
         .where(F.col("_r") == F.col("_k"))
         .select("_g", F.col("_v").alias("kth"))

@@ -1,7 +1,8 @@
 """Restartable batch ingest of landed survey lines into an encoded table.
 
 Each run reads only lines received after the high-water mark committed by the
-previous runs (a pushed-down filter on ``received_at``), classifies and
+previous runs, less a margin for lines that land with an earlier time than
+others (a pushed-down filter on ``received_at``), classifies and
 encodes them by the usual rules, and appends the accepted rows whose
 (batch_id, line_no) is not yet in the target. Only after the append is the
 run's mark (the greatest received_at it read) committed.
@@ -28,7 +29,8 @@ from cardiolens.sources.codebook import Codebook
 
 
 class IncrementalIngest:
-    def __init__(self, spark: SparkSession, root: str, codebook: DataFrame | Codebook):
+    def __init__(self, spark: SparkSession, root: str, codebook: DataFrame | Codebook, margin_hours: int = 24):
+        self.margin = F.expr(f"INTERVAL {int(margin_hours)} HOURS")
         self.spark = spark
         self.root = root.rstrip("/")
         self.codebook = codebook if isinstance(codebook, Codebook) else Codebook.from_table(codebook)
@@ -51,7 +53,7 @@ class IncrementalIngest:
         kind = lines.schema["received_at"].dataType
         new = lines
         if mark is not None:
-            new = new.where(F.col("received_at") > F.lit(mark).cast(kind))
+            new = new.where(F.col("received_at") >= F.lit(mark).cast(kind) - self.margin)
         # The new mark is fixed before anything is read, so lines that land meanwhile belong to the next run.
         high = until or new.agg(F.max("received_at").cast("string").alias("hw")).first()["hw"] or mark
         if high is not None:

@@ -37,10 +37,14 @@ HIST_OUTPUTS = {
 
 
 def encoded_text(encoded: DataFrame, id_col: str = "id") -> DataFrame:
-    """(id, line): the 18 codes in field order, each as Spark's shortest round-trip decimal, joined by ', '."""
-    return encoded.select(
-        F.col(id_col).alias("id"), F.concat_ws(", ", *[F.col(f).cast("string") for f in FIELDS]).alias("line")
-    )
+    """(id, line): the 18 codes in field order, each as Spark's shortest round-trip decimal, joined by ', '.
+
+    A row without one of its codes is an error, as the others would move up.
+    """
+    first, *rest = [F.col(f).cast("string") for f in FIELDS]
+    line = F.concat(first, *[part for code in rest for part in (F.lit(", "), code)])
+    missing = F.raise_error(F.lit("a row lacks a code and can't be written as numeric text"))
+    return encoded.select(F.col(id_col).alias("id"), F.coalesce(line, missing).alias("line"))
 
 
 def write_encoded_text(encoded: DataFrame, path: str, id_col: str = "id") -> DataFrame:

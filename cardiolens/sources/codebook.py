@@ -5,9 +5,9 @@ A codebook row is (column_name, position, kind, raw_value, code). ``kind`` is
 a decimal). A null raw_value marks the column's fallback row, whose code is
 given to any other answer; a null fallback code makes such an answer an error.
 
-The codebook is a small dimension table. It is read once to the driver, behind
-a row-count bound, and compiled into literal Column expressions so encoding
-stays a narrow, codegen-friendly projection with no join at all.
+The codebook is a small dimension table. It is read once to the driver and
+compiled into literal Column expressions, so encoding stays a narrow,
+codegen-friendly projection with no join at all.
 """
 
 from __future__ import annotations

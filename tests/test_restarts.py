@@ -40,6 +40,18 @@ def test_incremental_ingest_rerun_after_a_lost_commit(spark, small):
     assert differences(job.table().toPandas(), _prepared(spark, small)) == []
 
 
+def test_lines_that_land_with_an_earlier_time_are_still_ingested(spark, small):
+    lines, manifest = table(spark, small, "survey_lines"), table(spark, small, "upload_files")
+    job = IncrementalIngest(spark, tempfile.mkdtemp(prefix="incremental-"), table(spark, small, "codebook"))
+    late = lines.agg(F.max("received_at")).first()[0]
+    # Made up: every fifth line shows up after the others, though its arrival time is no later.
+    at_once = lines.withColumn("received_at", F.lit(late).cast("timestamp_ntz"))
+    job.run(at_once.where("line_id % 5 > 0"), manifest)
+    job.run(at_once, manifest)
+    # Every accepted line of a file is there once, be it by its first landing or by a later copy.
+    assert job.table().count() == queries.prepare_and_profile(spark, small).count()
+
+
 def test_answer_store_ignores_repeats_and_late_old_versions(spark, small):
     answers = table(spark, small, "survey_answers")
     store = AnswerStore(spark, tempfile.mkdtemp(prefix="answers-"), Codebook.from_table(table(spark, small, "codebook")))

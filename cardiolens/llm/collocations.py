@@ -49,9 +49,9 @@ SLACK = 0.75
 #: Reported excesses are whole numbers of this fraction of a place, rounded up.
 PARTS = 1024
 #: A shard is mined in memory and holds about this many bytes of text.
-SHARD_BYTES = 24 << 20
-#: A task of the second pass goes through this many shards and adds up their counts.
-SHARDS_COUNTED = 8
+SHARD_BYTES = 16 << 20
+#: A task goes through about this many shards and adds up their counts.
+SHARDS_TOGETHER = 6
 #: Counts that such a task holds before it passes them on.
 HELD_ROWS = 1_000_000
 #: Bits of the bitmap that names the phrases to count: a power of two, 8 MB.
@@ -178,14 +178,57 @@ class Mining:
     filter_bits: int = FILTER_BITS
 
 
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of each one's values."""
+    keys, values = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.int64, float), zip(*parts, strict=True) if parts else ((), ()), strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[starts], np.add.reduceat(values[order], starts) if len(keys) else values
+
+
+def frequent_together(lang: str, group: list[Shard], limit: float, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of all phrases with more than ``limit`` places in the shards together.
+
+    The shards are mined one by one, by the same rule as the corpus: each reports
+    what passes its part of the limit, and what may be frequent is counted in all.
+    """
+    words = max(1, sum(len(s.words) for s in group))
+    parts = []
+    for shard in group:
+        low = SLACK * limit * len(shard.words) / words
+        parts += [(shard.keys(lang, first, length), counts - low) for length, first, counts in shard.phrases(longest, lambda counts, *_, low=low: counts > low)]
+    keys, excess = added_up(parts)
+    likely = np.append(keys[excess > (1 - SLACK) * limit - 1e-6], np.iinfo(np.int64).max)
+    parts = []
+    for shard in group:
+
+        def named(_, first: np.ndarray, length: int, shard=shard) -> np.ndarray:
+            own = shard.keys(lang, first, length)
+            return likely[np.searchsorted(likely[:-1], own)] == own
+
+        parts += [(shard.keys(lang, first, length), counts) for length, first, counts in shard.phrases(longest, named)]
+    keys, counts = added_up(parts)
+    return keys[counts > limit], counts[counts > limit]
+
+
 def frequent_somewhere(texts: DataFrame, totals: dict[str, int], mining: Mining) -> DataFrame:
     """Bitmap places of a superset of the phrases with enough places in the corpus."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, shard in shards(batches, 2 * mining.shard_bytes):
-            limit = SLACK * mining.support * len(shard.words) / max(1, totals[lang])
-            for length, first, counts in shard.phrases(mining.longest, lambda counts, *_, limit=limit: counts > limit):
-                yield pa.RecordBatch.from_pydict({"key": shard.keys(lang, first, length), "excess": np.ceil((counts - limit) * PARTS).astype(np.int64)})
+        def report(held: dict[str, list[Shard]]) -> Iterator[pa.RecordBatch]:
+            for lang in list(held):
+                group = held.pop(lang)
+                limit = SLACK * mining.support * sum(len(s.words) for s in group) / max(1, totals[lang])
+                keys, counts = frequent_together(lang, group, limit, mining.longest)
+                yield pa.RecordBatch.from_pydict({"key": keys, "excess": np.ceil((counts - limit) * PARTS).astype(np.int64)})
+
+        held: dict[str, list[Shard]] = {}
+        for lang, shard in shards(batches, mining.shard_bytes):
+            if len(held.get(lang, ())) > SHARDS_TOGETHER:
+                yield from report(held)
+            held.setdefault(lang, []).append(shard)
+        yield from report(held)
 
     reported = texts.mapInArrow(mine, "key long, excess long").groupBy("key").agg(F.sum("excess").alias("excess"))
     enough = int((1 - SLACK) * mining.support * PARTS) - 1  # less by one for rounded sums
@@ -256,10 +299,11 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining(), top: int = 200
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = count_words(texts).collect()
     totals = {r["lang"]: r["n"] for r in found}
-    tasks = lambda size: texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, sum(r["size"] for r in found) // size))
-    # One shard a task: the larger the shards, the fewer phrases are frequent in one of them only.
-    chosen = bitmap(frequent_somewhere(tasks(mining.shard_bytes), totals, mining), mining.filter_bits)
-    counts = stored(phrase_counts(tasks(SHARDS_COUNTED * mining.shard_bytes), chosen, mining), "phrase-counts")
+    text_tasks = sum(r["size"] for r in found) // (SHARDS_TOGETHER * mining.shard_bytes)
+    # The more text a task goes through, the fewer phrases are frequent in one of them only.
+    texts = texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, text_tasks))
+    chosen = bitmap(frequent_somewhere(texts, totals, mining), mining.filter_bits)
+    counts = stored(phrase_counts(texts, chosen, mining), "phrase-counts")
     phrases = counts.where("length > 1")
 
     words = F.split("phrase", " ")

@@ -12,7 +12,8 @@ Asking for a little less than the share makes the union much smaller. A shard
 reports phrases with more than ``SLACK`` of their share, and where a phrase isn't
 reported it has SLACK of the share at most. So one that is frequent overall must
 exceed these limits by (1 - SLACK) * support in the shards that report it; the
-others, frequent in a shard or two by chance, drop out.
+others, frequent in a shard or two by chance, drop out. A task applies this rule
+to its own shards first and then reports for all of them together.
 
 The union reaches the second pass as a bitmap of fixed size that holds a bit per
 phrase. A phrase that shares another one's bit is counted for nothing, but

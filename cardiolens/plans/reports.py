@@ -20,6 +20,7 @@ from cardiolens.operators.encoding import with_codes_and_errors
 from cardiolens.operators.evaluation import area_under_roc, binary_auc, binary_metrics, confusion_counts
 from cardiolens.operators.logistic import coefficient_table, fit_logistic, score_logistic
 from cardiolens.operators.neighbours import knn_classify, knn_within_groups, majority_vote, standardize_features
+from cardiolens.operators.risk import fit_risk_curve, with_risk
 from cardiolens.operators.splits import split_exact, split_exact_within, split_random
 from cardiolens.operators.tuning import cross_validate
 from cardiolens.schema import FEATURES
@@ -138,6 +139,25 @@ def tune_logistic(spark: SparkSession, points: DataFrame, out_dir: str, penaltie
     return table
 
 
+def calibrated_risk(spark: SparkSession, points: DataFrame, out_dir: str) -> DataFrame:
+    """The model's probabilities turned into observed rates: id, label, probability and risk of half the test points.
+
+    The other half of the test points, chosen by a hash of id, gives the curve
+    from probability to risk, so no reported label has a part in its own risk.
+    ``out_dir`` gets the model, the curve (if there are points for one) and a
+    report of both mean squared errors.
+    """
+    run = logistic_run(spark, points, model_path=f"{out_dir}/model")
+    calibrates = tag_hash("cal", "id") % 2 == 0
+    curve = fit_risk_curve(run.scored.where(calibrates))
+    if curve:
+        curve.write().save(f"{out_dir}/curve")
+    found = with_risk(run.scored.where(~calibrates).select("id", "label", "probability"), curve)
+    error = lambda c: F.avg((F.col(c) - F.col("label")) ** 2).alias(f"{c}_error")
+    found.agg(error("probability"), error("risk")).write.parquet(f"{out_dir}/report")
+    return found
+
+
 def preview_positives(scored: DataFrame, n: int = 50) -> DataFrame:
     """The n predicted positives with the smallest ids: id, label, features, probability, prediction."""
     return (

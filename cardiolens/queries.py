@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import answers as ans
-from cardiolens.operators import drift, evaluation, ingest, monitoring, neighbours, profiling, splits, uploads
+from cardiolens.operators import drift, evaluation, ingest, monitoring, neighbours, profiling, risk, splits, uploads
 from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
 from cardiolens.functions.timeutil import utc_month, with_instants
 from cardiolens.operators.encoding import code_of, encode_columns
-from cardiolens.plans import activity, answer_store, incremental, prepare, recovery, reports
+from cardiolens.plans import activity, answer_store, incremental, prepare, recovery, repair, reports
 from cardiolens.schema import FEATURES, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
 from cardiolens.session import checkpointed, stored, work_path
 from cardiolens.sources import encoded_text as etext
@@ -207,6 +207,10 @@ def recover_borderline_lines(spark: SparkSession, folder: str) -> DataFrame:
     return job.recovered()
 
 
+def repair_answer_text(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.repair_lines(read_survey_lines(spark, folder), _codebook(spark, folder), work_path(spark, "repaired"))
+
+
 def check_uploads_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     yes = code_of(_codebook(spark, folder).by_name("heartDisease"), F.col("heartDisease")) == 1.0
     manifest, answers = table(spark, folder, "upload_files"), table(spark, folder, "survey_answers")
@@ -323,6 +327,10 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(_wide(spark, folder), _encoded_lines(spark, folder))
 
 
+def adjusted_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.adjusted_odds_ratios(_wide(spark, folder))
+
+
 def label_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
     rows = _encoded_lines(spark, folder, extra=("site_id", "collected_at"))
     return profiling.label_rate_cube(rows.withColumn("month", utc_month(F.col("collected_at"))))
@@ -493,6 +501,10 @@ def tune_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tune_logistic(spark, _points(spark, folder), work_path(spark, "tuned_logistic"))
 
 
+def calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.calibrated_risk(spark, _points(spark, folder), work_path(spark, "calibrated_risk"))
+
+
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.model_comparison(spark, _points(spark, folder))
 

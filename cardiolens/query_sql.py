@@ -800,6 +800,34 @@ SELECT *, yes / lines::DOUBLE AS rate FROM both_kinds WHERE lines > 0
 """
 
 
+ADJUSTED_RISK_FACTORS_SQL = f"""
+WITH {POINTS_CTE},
+exposures AS (
+    UNPIVOT (SELECT id, heartDisease AS label, age AS age_code, sex AS sex_code, race AS race_code,
+                    smoking, alcohol, stroke, diffWalking, diabetic, activity, asthma, kidneyDisease, skinCancer FROM wide)
+    ON smoking, alcohol, stroke, diffWalking, diabetic, activity, asthma, kidneyDisease, skinCancer
+    INTO NAME factor VALUE exposure
+),
+cells AS (
+    SELECT factor, count(*)::DOUBLE AS n,
+           count(*) FILTER (exposure = 1 AND label = 1) AS a, count(*) FILTER (exposure = 1 AND label = 0) AS b,
+           count(*) FILTER (exposure <> 1 AND label = 1) AS c, count(*) FILTER (exposure <> 1 AND label = 0) AS d
+    FROM exposures GROUP BY factor, age_code, sex_code, race_code
+),
+sums AS (
+    SELECT factor, sum(a + b)::BIGINT AS exposed, sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude,
+           nullif(sum(a * d / n), 0) AS r, nullif(sum(b * c / n), 0) AS s,
+           sum((a + d) / n * a * d / n) AS pr, sum((a + d) / n * b * c / n + (b + c) / n * a * d / n) AS mixed,
+           sum((b + c) / n * b * c / n) AS qs
+    FROM cells GROUP BY factor
+)
+SELECT factor, exposed, crude, coalesce(r, 0) / s AS adjusted,
+       r / s * exp(-1.96 * sqrt(pr / (2 * r * r) + mixed / (2 * r * s) + qs / (2 * s * s))) AS low,
+       r / s * exp(1.96 * sqrt(pr / (2 * r * r) + mixed / (2 * r * s) + qs / (2 * s * s))) AS high
+FROM sums
+"""
+
+
 def sql_statements() -> dict[str, str]:
     """Query name to its SQL statement, for every query that has one."""
     return {

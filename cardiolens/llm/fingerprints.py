@@ -19,15 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolens.llm.grouping import whole_groups
 from cardiolens.llm.words import buffers, mix, slices
+from cardiolens.session import checkpointed
 
 #: Samples per stretch of the walk; the first stretch has FIRST steps and each next one is as long as all before.
 SAMPLES, FIRST = 32, 64
 #: Random bits repeat after this many steps.
 CYCLE = 1 << 13
-BAND = 8
+#: Samples in a band, and bands over two stretches; what is compared at once within a band.
+BAND, BANDS, BLOCK = 8, 40, 512
 BATCH_BYTES = 24 << 20
 
+_BANDS = np.array([np.random.default_rng(2000 + k).choice(2 * SAMPLES, BAND, replace=False) for k in range(BANDS)])
 _MOVES = np.random.default_rng(7).integers(0, 2, (CYCLE, 256), dtype=np.uint8)
 
 
@@ -108,28 +112,101 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(work, "doc_id long, n_chars long, fingerprint string")
 
 
-def near_copies(prints: DataFrame, least: float = 0.75) -> DataFrame:
-    """Links (a, b, likeness) from documents to an earlier near copy, for rows of (doc_id, fingerprint).
+def _bands(prints: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which fingerprint each band belongs to, and its hash.
+
+    Bands come from the last two stretches and from the two before the last, so
+    that texts whose lengths lie on both sides of a stretch's end share some. A
+    band with a place that the walk didn't reach says little and is left out,
+    but for texts so short that they have no others.
+    """
+    digits, last = from_text(prints), np.array([len(p) // SAMPLES - 1 for p in prints])
+    digits = np.pad(digits, ((0, 0), (2 * SAMPLES, 0))).reshape(len(prints), -1, SAMPLES)
+    owners, hashes = [], []
+    for back in (0, 1):
+        top = last - back
+        own = np.arange(len(prints))
+        pair = np.concatenate([digits[own, top + 1], digits[own, top + 2]], axis=1)[:, _BANDS]
+        value = np.zeros(pair.shape[:2], np.uint64)
+        for k in range(BAND):
+            value = value << np.uint64(4) | pair[:, :, k]
+        value = mix(value + (np.arange(len(_BANDS), dtype=np.uint64) << np.uint64(32)) + (top[:, None].astype(np.uint64) << np.uint64(48)))
+        row, column = np.nonzero((pair > 0).all(2) | ((last[:, None] < 2) & (back == 0)))
+        owners.append(row)
+        hashes.append(value[row, column])
+    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
+
+
+def _joining(near: np.ndarray) -> list[tuple[int, int]]:
+    """Of all near pairs (row, column), as many as are needed to connect what they connect."""
+    rows, columns = near.shape
+    part, found = np.arange(rows + columns), []
+    for i in range(rows):
+        at = np.flatnonzero(near[i])
+        names, first = np.unique(part[rows + at], return_index=True)
+        new = names != part[i]
+        found += [(i, int(j)) for j in at[first[new]]]
+        part[np.isin(part, names)] = part[i]
+    return found
 
-    Equal fingerprints are one class. Classes that share a band of BAND samples,
-    in either of the two longest stretches, are each verified against the band's
-    smallest doc_id, so a band with very many documents gives one row each.
+
+def near_copies(prints: DataFrame, least: float = 0.75) -> DataFrame:
+    """Links (a, b, likeness), a > b, that connect near copies, for rows of (doc_id, fingerprint).
+
+    Documents that share a band are compared. First all are held against the
+    band's smallest doc_id; those unlike it are then compared with everyone in the
+    band, in blocks, so a band with one large group of copies costs one comparison
+    each. Pairs that links already connect may have no link of their own. Two
+    texts at the least likeness share a band with a chance of about 95 % where
+    their differences are spread evenly. Equal fingerprints are one class; empty
+    texts link with nothing.
     """
-    classes = prints.where("fingerprint != ''").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    size = F.length("fingerprint")
-    start = F.greatest(F.lit(1), size - 2 * SAMPLES + 1)
-    bands = classes.select("doc_id", "fingerprint", F.explode(F.sequence(start, size - BAND + 1, F.lit(BAND))).alias("at")).withColumn("band", F.xxhash64("at", F.expr(f"substring(fingerprint, at, {BAND})")))
-    first = bands.groupBy("band").agg(F.min_by("fingerprint", "doc_id").alias("other"), F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = bands.join(first, "band").where("doc_id != b").select(F.col("doc_id").alias("a"), "b", "fingerprint", "other").dropDuplicates(["a", "b"])
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    prints = prints.select(F.col("doc_id").cast("long").alias("doc_id"), "fingerprint").where("fingerprint != ''")
+    classes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in batches:
+            if x.num_rows:
+                row, band = _bands(x["fingerprint"].to_pylist())
+                yield pa.RecordBatch.from_pydict({"doc_id": x["doc_id"].take(pa.array(row)), "band": band})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for x in batches:
             if x.num_rows:
                 yield pa.RecordBatch.from_pydict({"a": x["a"], "b": x["b"], "likeness": likeness(from_text(x["fingerprint"].to_pylist()), from_text(x["other"].to_pylist()))})
 
-    found = pairs.mapInArrow(verify, "a long, b long, likeness double").where(F.col("likeness") >= least)
+    bands = classes.mapInArrow(cut, "doc_id long, band long").distinct()
+    leaders = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("size")).where("size > 1")
+    members = checkpointed(bands.join(leaders, "band").where("doc_id != b").withColumnRenamed("doc_id", "a"))
+    text = lambda key, name: classes.select(F.col("doc_id").alias(key), F.col("fingerprint").alias(name))
+    pairs = members.select("a", "b").distinct().join(text("a", "fingerprint"), "a").join(text("b", "other"), "b")
+    first = checkpointed(pairs.mapInArrow(compare, "a long, b long, likeness double").where(F.col("likeness") >= least))
+
+    # Whoever is unlike the leader meets the band's other members: blocks of the unlike against blocks of all.
+    apart = members.join(first, ["a", "b"], "left_anti")
+    sizes = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("x_blocks"), F.ceil(F.first("size") / BLOCK).cast("int").alias("y_blocks")).where(F.first("size") > 2)
+    block = lambda n: F.pmod(F.xxhash64("a"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    rows = apart.join(sizes, "band").select("band", "a", block("x_blocks").alias("x"), every("y_blocks").alias("y"), F.lit(0).alias("side"))
+    rows = rows.union(members.join(sizes, "band").select("band", "a", every("x_blocks").alias("x"), block("y_blocks").alias("y"), F.lit(1).alias("side")))
+    group = ["band", "x", "y"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, group):
+            ids, side = table["a"].to_numpy(), table["side"].to_numpy()
+            prints, found = from_text(table["fingerprint"].to_pylist()), []
+            for i, j in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                left, right = i + np.flatnonzero(side[i:j] == 0), i + np.flatnonzero(side[i:j] == 1)
+                if len(left) and len(right):
+                    alike = np.array([likeness(np.broadcast_to(prints[k], (len(right), prints.shape[1])), prints[right]) for k in left])
+                    near = (alike >= least) & (ids[left][:, None] != ids[right])
+                    found += [(max(ids[left[x]], ids[right[y]]), min(ids[left[x]], ids[right[y]]), alike[x, y]) for x, y in _joining(near)]
+            a, b, c = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "likeness": pa.array(c, pa.float64())})
+
+    rest = rows.join(text("a", "fingerprint"), "a").repartition(*group).sortWithinPartitions(*group).mapInArrow(search, "a long, b long, likeness double")
     copies = prints.join(classes.withColumnRenamed("doc_id", "b"), "fingerprint").where("doc_id != b").select(F.col("doc_id").alias("a"), "b", F.lit(1.0).alias("likeness"))
-    return found.union(copies)
+    return first.union(rest).union(copies).dropDuplicates(["a", "b"])
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -198,6 +198,33 @@ def test_fingerprints(docs, texts, empty):
     assert (21, 18) in near and all(a > b for a, b in near)
 
 
+@pytest.mark.parametrize("block", [512, 7])
+def test_near_copies_against_all_pairs(spark, monkeypatch, block):
+    """Texts with one reworked copy each, all behind one shared beginning, and a large group of copies."""
+    monkeypatch.setattr(fingerprints, "BLOCK", block)
+    rng = random.Random(8)
+    letter = lambda n: "".join(rng.choice("abcdefghij klmnop") for _ in range(n))
+    start, texts = letter(40), ["", "ab", "ab"]
+    for _ in range(240):
+        own = list(start + letter(rng.randint(100, 1500)))
+        texts.append("".join(own))
+        for _ in range(len(own) // rng.choice([30, 40, 80])):
+            own[rng.randrange(len(own))] = rng.choice(["", "x", "yz"])
+        texts.append("".join(own))
+    texts += [texts[3] + str(i) for i in range(60)]
+    prints = fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = sorted(map(tuple, prints.select("doc_id", "fingerprint").collect()))
+    every = fingerprints.from_text([p for _, p in rows])
+    near = {(i, j) for i in range(1, len(rows)) for j in np.flatnonzero(fingerprints.likeness(np.broadcast_to(every[i], (i, every.shape[1])), every[:i]) >= 0.75).tolist() if rows[i][1]}
+    links = fingerprints.near_copies(prints)
+    found = {(r.a, r.b) for r in links.collect()}
+    part = {r.node: r.component for r in grouping.connected_components(links).collect()}
+    met = {(a, b) for a, b in near if part.get(a, a) == part.get(b, b)}
+    pairs = {(a, b) for a, b in near if 3 <= b and a < 483}
+    assert found <= near and (2, 1) in found and len(found) < len(near) / 2
+    assert len(pairs) > 100 and len(pairs & met) >= 0.9 * len(pairs) and near - pairs - {(2, 1)} <= met
+
+
 def test_archives_of_any_number_of_pages_have_a_sample():
     for pages in (0, 400, 10**6, 10**9, 10**13):
         expected = pages * (warc.sample_limit(pages) + 1) / 2**63

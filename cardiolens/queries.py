@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.operators import answers as ans
-from cardiolens.operators import drift, evaluation, ingest, monitoring, neighbours, profiling, risk, splits, uploads
+from cardiolens.operators import drift, evaluation, filling, ingest, monitoring, neighbours, profiling, risk, splits, uploads
 from cardiolens.functions.metrics import METRIC_NAMES, metric_columns
 from cardiolens.functions.timeutil import utc_month, with_instants
 from cardiolens.operators.encoding import code_of, encode_columns
-from cardiolens.plans import activity, answer_store, incremental, prepare, recovery, repair, reports
+from cardiolens.plans import activity, answer_store, backtest, incremental, prepare, recovery, repair, reports
 from cardiolens.schema import FEATURES, FLAG_FIELDS, HISTOGRAM_BINS, NUMBER_FIELDS
 from cardiolens.session import checkpointed, stored, work_path
 from cardiolens.sources import encoded_text as etext
@@ -141,6 +141,10 @@ def active_respondents(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.trailing(28)
 
 
+def fill_missing_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return filling.fill_missing_answers(table(spark, folder, "survey_answers"), _codebook(spark, folder))
+
+
 def merge_answers_into_encoded(spark: SparkSession, folder: str) -> DataFrame:
     store = answer_store.AnswerStore(spark, work_path(spark, "encoded_answers"), _codebook(spark, folder))
     store.merge(table(spark, folder, "survey_answers"))
@@ -501,6 +505,10 @@ def tune_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tune_logistic(spark, _points(spark, folder), work_path(spark, "tuned_logistic"))
 
 
+def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.backtest_by_month(table(spark, folder, "survey_answers"), _codebook(spark, folder))
+
+
 def calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
     return reports.calibrated_risk(spark, _points(spark, folder), work_path(spark, "calibrated_risk"))
 

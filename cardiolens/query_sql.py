@@ -800,6 +800,41 @@ SELECT *, yes / lines::DOUBLE AS rate FROM both_kinds WHERE lines > 0
 """
 
 
+_HISTOGRAMS = ", ".join(f"quantile_disc({f}, 0.5) AS {f}" if f in NUMBER_FIELDS else f"histogram({f}) AS {f}" for f in FEATURES)
+
+
+def _typical(table: str, f: str) -> str:
+    """A measured answer's median, else the smallest of the codes that the histogram has most often."""
+    if f in NUMBER_FIELDS:
+        return f"{table}.{f}"
+    most = f"list_max(map_values({table}.{f}))"
+    return f"list_min(list_transform(list_filter(map_entries({table}.{f}), lambda e: e.value = {most}), lambda e: e.key))"
+
+
+def _filled_by(known: str) -> str:
+    tests = ", ".join(f"CASE WHEN {known.format(f=f)} THEN '{f}' END" for f in FEATURES)
+    return f"list_filter([{tests}], lambda f: f IS NOT NULL)"
+
+
+FILL_MISSING_ANSWERS_SQL = f"""
+WITH {ENCODED_ANSWERS_CTE},
+latest AS (SELECT * FROM encoded_answers QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY version DESC) = 1),
+known AS (
+    SELECT response_id, {", ".join(f"arg_max({f}, version) FILTER ({f} IS NOT NULL) AS {f}" for f in FEATURES)}
+    FROM encoded_answers GROUP BY response_id
+),
+complete AS (SELECT * FROM latest WHERE NOT is_error AND {" AND ".join(f"{f} IS NOT NULL" for f in FEATURES)}),
+own AS (SELECT age AS own_age, sex AS own_sex, {_HISTOGRAMS} FROM complete GROUP BY complete.age, complete.sex),
+everyone AS (SELECT {_HISTOGRAMS} FROM complete)
+SELECT latest.response_id, latest.version, latest.heartDisease,
+       {", ".join(f"coalesce(known.{f}, {_typical('own', f)}, {_typical('everyone', f)}) AS {f}" for f in FEATURES)},
+       {_filled_by("latest.{f} IS NULL AND known.{f} IS NOT NULL")} AS carried,
+       {_filled_by("known.{f} IS NULL")} AS typical
+FROM latest JOIN known USING (response_id) CROSS JOIN everyone
+LEFT JOIN own ON known.age = own_age AND known.sex = own_sex
+WHERE NOT latest.is_error
+"""
+
 ADJUSTED_RISK_FACTORS_SQL = f"""
 WITH {POINTS_CTE},
 exposures AS (

@@ -30,6 +30,8 @@ CYCLE = 1 << 13
 #: Samples in a band, and bands over two stretches; what is compared at once within a band.
 BAND, BANDS, BLOCK = 8, 40, 512
 BATCH_BYTES = 24 << 20
+#: Text in one range of documents, about; small tables have as many ranges as shuffle partitions.
+RANGE_BYTES = 128 << 20
 
 _BANDS = np.array([np.random.default_rng(2000 + k).choice(2 * SAMPLES, BAND, replace=False) for k in range(BANDS)])
 _MOVES = np.random.default_rng(7).integers(0, 2, (CYCLE, 256), dtype=np.uint8)
@@ -214,8 +216,8 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     part: the range; extra: 1 for that borrowed row (after the last range, the table's first row).
     """
-    spark = docs.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
     bounds = sorted(set(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
     part = F.coalesce(F.array_position(F.transform(F.array(*map(F.lit, [*bounds, float("inf")])), lambda b: F.col("doc_id") < b), True), F.lit(1)).cast("int")
     dealt = docs.select("doc_id", "text", part.alias("part"), F.lit(0).alias("extra"))

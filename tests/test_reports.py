@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardiolens import queries
+from cardiolens.plans import reports
 
 
 def test_threshold_sweep_at_one_half_is_the_binary_report(spark, small):
@@ -33,6 +34,19 @@ def test_logistic_report_counts_add_up(spark, small):
     assert scored.where("prediction = 1.0").count() == report.predicted_positives
 
 
+def test_predicted_positives_and_their_preview(spark, small, monkeypatch):
+    """At the usual cut-off hardly anyone is positive, so a lower one is used here."""
+    usual = reports.score_logistic
+    monkeypatch.setattr(reports, "score_logistic", lambda model, df: usual(model, df, threshold=0.05))
+    scored = {r.id: r for r in queries.score_logistic(spark, small).collect()}
+    want = sorted(i for i, r in scored.items() if r.probability > 0.05)
+    points = {r.id: r.features for r in queries.read_points(spark, small).collect()}
+    found = {r.id: r for r in queries.predicted_positives(spark, small).collect()}
+    assert len(want) > 5 and sorted(found) == want
+    assert all(r.features == points[i] and r.probability == pytest.approx(scored[i].probability) for i, r in found.items())
+    assert [r.id for r in queries.preview_positives(spark, small).collect()] == want[:50]
+
+
 def test_prepared_profiles_equal_the_profile_operators(spark, small):
     import tempfile
 

@@ -141,7 +141,7 @@ class BpeCodec:
             for piece in (part,) if part.isascii() and part.isalpha() else self.split.findall(part):
                 known = self.known.get(piece)
                 if known is None:
-                    if len(self.known) >= 500_000:
+                    if len(self.known) >= 250_000:
                         self.known.clear()
                     known = self.known[piece] = self.encode_word(piece.encode().decode("latin-1").translate(self.letters))
                 ids += known
@@ -202,7 +202,7 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
         digest = lambda rows: [hashlib.sha256(r).hexdigest() for r in rows]
-        for piece in slices(batches, "text", 2 << 20):
+        for piece in slices(batches, "text"):
             codec = codec or BpeCodec(source.value)
             ids, counts = codec.encode(piece["text"])
             yield pa.RecordBatch.from_pydict({"doc_id": piece["doc_id"], "n_tokens": counts, "ids_sha256": digest(codec.decimals.join(ids, counts)), "decoded_sha256": digest(codec.decoded.join(ids, counts))})

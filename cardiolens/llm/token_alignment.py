@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardiolens.llm.bpe import OffsetTable, byte_letters
 from cardiolens.llm.token_files import ByteLevelEncoder
-from cardiolens.llm.words import WordTable, buffers, ragged, slices
+from cardiolens.llm.words import SLICE_BYTES, WordTable, buffers, ragged, slices
 from cardiolens.session import stored
 
 #: Token pairs in one broadcast block (about 50 MB in a task).
@@ -160,7 +160,7 @@ def alignments(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Data
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = None, TaskContext.get().partitionId() << 40
-        for part in slices(batches, "text", 2 << 20):
+        for part in slices(batches, "text", SLICE_BYTES // 2):
             aligner = aligner or Aligner(ByteTokens(source.value[0]), PieceTokens(source.value[1]))
             yield pa.RecordBatch.from_pydict({"row": row + np.arange(len(part)), "doc_id": part["doc_id"], **aligner(part["text"])})
             row += len(part)

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: The arrays for a slice take some fifty times its size, in every Python worker of an executor.
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 3
 _BYTE_VALUES = np.random.default_rng(20_240_607).integers(1, 1 << 63, 256, dtype=np.uint64)

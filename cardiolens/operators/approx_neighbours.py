@@ -19,10 +19,11 @@ so every query gets its k neighbours.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.operators.neighbours import NEIGHBOUR_SCHEMA, _group_kernel, knn_classify, majority_vote
+from cardiolens.operators.neighbours import FOUND, _ranked, knn_classify, majority_vote, search_group
 from cardiolens.session import checkpointed
 
 
@@ -99,27 +100,18 @@ def approx_knn_classify(
         .select("id", "features", F.lit(None).cast("double").alias("label"), "tbl", "bucket", "_sub",
                 F.lit(0).alias("_side"))
     )
-    found = (
-        q_side.unionByName(t_side)
-        .groupBy("tbl", "bucket", "_sub")
-        .applyInPandas(_group_kernel(k), NEIGHBOUR_SCHEMA)
-    )
-    best = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    nearest = (
-        found.dropDuplicates(["query_id", "neighbour_id"])
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-    )
-    # Queries with a full candidate list; the others are searched again in wider buckets.
-    found_enough = checkpointed(
-        nearest.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min(k, n))
-        .select(F.col("query_id").alias("id"))
-    )
-    short = q.join(found_enough, "id", "left_anti")
-    chosen = nearest.join(found_enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(
-        "query_id", "rank", "neighbour_id", "distance", "label"
-    )
-    votes = majority_vote(chosen).select(F.col("query_id").alias("id"), "prediction")
+
+    def search(table: pa.Table) -> pa.Table:
+        asked, _, found, _ = search_group(table, k)
+        return pa.table({"query_id": asked["id"], "found": found})
+
+    # One list per query and bucket goes through the shuffle, not a row per candidate.
+    lists = q_side.unionByName(t_side).groupBy("tbl", "bucket", "_sub").applyInArrow(search, f"query_id long, {FOUND}")
+    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
+    full = lists.groupBy("query_id").agg(nearest.alias("found")).where(F.size("found") >= min(k, n))
+    # Votes of queries with a full candidate list; the others are searched again in wider buckets.
+    votes = checkpointed(majority_vote(_ranked(full)).select(F.col("query_id").alias("id"), "prediction"))
+    short = q.join(votes, "id", "left_anti")
     found = q.select("id", "label").join(votes, "id")
     if short.isEmpty():
         return found

@@ -102,7 +102,7 @@ class BpeCodec:
         self.decoded = OffsetTable([names.get(i, "") + " " for i in range(self.size)])
         self.decimals = OffsetTable([f"{i} " for i in range(self.size)])
         self.known: dict[str, list[int]] = {}
-        self.table = WordTable(self._make, np.uint32)
+        self.table = WordTable(np.uint32)
 
     def encode_word(self, letters: str) -> list[int]:
         """Ids of one pre-token, given in byte letters without the end mark."""
@@ -155,7 +155,7 @@ class BpeCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids one after another, and the number of each row. Blanks part words, so each distinct word is encoded once."""
         words = Words(texts)
-        at, size = self.table(words.raw, words.starts, words.ends)
+        at, size = self.table(words.raw, words.starts, words.ends, self._make)
         return self.table.values[ragged(at, size)], np.diff(np.concatenate([[0], np.cumsum(size)])[words.first])
 
 

@@ -169,12 +169,12 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = LanguageModel(*known.value) if known.value else None
-        scores = WordTable(own.word_scores, np.float32) if own else None
+        scores = WordTable(np.float32) if own else None
         for piece in slices(batches, "text"):
             names, best = np.full(piece.num_rows, UNKNOWN, object), np.zeros(piece.num_rows)
             if own:
                 words, width = Words(piece["text"]), len(own.languages) + 1
-                at, _ = scores(words.raw, words.starts, words.ends)
+                at, _ = scores(words.raw, words.starts, words.ends, own.word_scores)
                 total = np.zeros((len(words) + 1, width))
                 np.cumsum(scores.values[: scores.used].reshape(-1, width)[at // width], axis=0, dtype=np.float64, out=total[1:])
                 total = total[words.first[1:]] - total[words.first[:-1]]

@@ -57,7 +57,7 @@ class PieceTokens:
         self.pieces = [bytes([int(name(i)[3:-1], 16)]) if self.model.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.model.vocab_size())]
         if any(b" " in p.lstrip(b" ") for p in self.pieces):
             raise ValueError("pieces of this model go across words")
-        self.table = WordTable(self._make, np.uint32)
+        self.table = WordTable(np.uint32)
 
     def _make(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # The model puts back the space that each part begins with, but gives an empty text no token.
@@ -74,7 +74,7 @@ class PieceTokens:
         cut[1:] &= ~space[:-1]
         cut[rows[:-1]] = True
         starts = np.flatnonzero(cut)
-        at, size = self.table(raw, starts, np.append(starts[1:], len(raw)))
+        at, size = self.table(raw, starts, np.append(starts[1:], len(raw)), self._make)
         return self.table.values[ragged(at, size)], np.diff(np.concatenate([[0], np.cumsum(size)])[np.searchsorted(starts, rows)])
 
 
@@ -164,6 +164,7 @@ def alignments(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> Data
             aligner = aligner or Aligner(ByteTokens(source.value[0]), PieceTokens(source.value[1]))
             yield pa.RecordBatch.from_pydict({"row": row + np.arange(len(part)), "doc_id": part["doc_id"], **aligner(part["text"])})
             row += len(part)
+        pa.default_memory_pool().release_unused()  # the worker stays, idle or with another task
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
     return texts.mapInArrow(align, "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>")

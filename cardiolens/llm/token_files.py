@@ -169,7 +169,7 @@ class ByteLevelEncoder:
         self.bytes_of = np.zeros(self.size, np.int64)
         for token, i in vocab.items():
             self.bytes_of[i] = len(token)
-        self.table = WordTable(self._make, np.uint32)
+        self.table = WordTable(np.uint32)
 
     def _make(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces that begin with a space are encoded as one text and told apart by their tokens' bytes."""
@@ -200,7 +200,7 @@ class ByteLevelEncoder:
         cut[rows[:-1][np.diff(rows) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(raw))[: len(starts)]
-        at, size = self.table(raw, starts, ends)
+        at, size = self.table(raw, starts, ends, self._make)
         pieces = np.concatenate([[0], np.cumsum(size)])
         first = np.searchsorted(starts, rows)
         return self.table.values[ragged(at, size)], np.diff(pieces[first])

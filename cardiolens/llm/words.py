@@ -145,16 +145,17 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordTable:
     """Values worked out once per distinct word and kept for a worker's later batches.
 
-    make(words: list[bytes]) returns (flat values, length per word). Words are
-    kept in the slot that their hash names; a later word may take the slot, and
-    the earlier one is then worked out again. The values are dropped when they
-    pass `most`, so a task's memory stays bounded.
+    Words are kept in the slot that their hash names; a later word may take the
+    slot, and the earlier one is then worked out again. The values are dropped
+    when they pass `most`, so a task's memory stays bounded. The table doesn't
+    hold the function that makes them: its owner would be part of a cycle, and
+    stay in the worker's memory beside that of the next task.
     """
 
-    SLOTS = 1 << 21
+    SLOTS = 1 << 20
 
-    def __init__(self, make: Callable, dtype, most: int = 8_000_000):
-        self.make, self.most = make, most
+    def __init__(self, dtype, most: int = 4_000_000):
+        self.most = most
         self.keys = np.zeros(self.SLOTS, np.uint64)
         self.at, self.size = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)
         self.values, self.used = np.zeros(1 << 20, dtype), 0
@@ -167,8 +168,11 @@ class WordTable:
         self.values[start : self.used] = flat
         return start
 
-    def __call__(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(start, length) in self.values for every byte range; they hold until the next call."""
+    def __call__(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, make: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """(start, length) in self.values for every byte range; they hold until the next call.
+
+        make(words: list[bytes]) returns (flat values, length per word).
+        """
         if self.used > self.most:
             self.keys[:], self.used = 0, 0
         hashes = span_hashes(raw, starts, ends)
@@ -179,7 +183,7 @@ class WordTable:
             _, sample, back = np.unique(hashes[missing], return_index=True, return_inverse=True)
             new = missing[sample]
             data = raw.tobytes()
-            flat, length = self.make([data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            flat, length = make([data[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
             begin = self._keep(flat) + np.cumsum(length) - length
             at[missing], size[missing] = begin[back], length[back]
             self.keys[slot[new]], self.at[slot[new]], self.size[slot[new]] = hashes[new], begin, length

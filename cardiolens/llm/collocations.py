@@ -15,6 +15,11 @@ exceed these limits by (1 - SLACK) * support in the shards that report it; the
 others, frequent in a shard or two by chance, drop out. A task applies this rule
 to its own shards first and then reports for all of them together.
 
+In a very large corpus a task's share falls to a place or two, which nearly every
+phrase of its text has. Phrases are then counted one length at a time over the
+whole corpus, and only those whose shorter parts are frequent there, so a task
+holds and reports the phrases of one length in one shard.
+
 The union reaches the second pass as a bitmap of fixed size that holds a bit per
 phrase. A phrase that shares another one's bit is counted for nothing, but
 exactly, so its size changes the work and never the result.
@@ -53,6 +58,8 @@ PARTS = 1024
 SHARD_BYTES = 16 << 20
 #: A task goes through about this many shards and adds up their counts.
 SHARDS_TOGETHER = 6
+#: Where a task's share of the support is fewer places than this, each length is counted by itself.
+LEAST_SHARE = 2
 #: Counts that such a task holds before it passes them on.
 HELD_ROWS = 1_000_000
 #: Bits of the bitmap that names the phrases to count: a power of two, 8 MB.
@@ -204,11 +211,11 @@ def frequent_together(lang: str, group: list[Shard], limit: float, longest: int)
     parts = []
     for shard in group:
 
-        def named(_, first: np.ndarray, length: int, shard=shard) -> np.ndarray:
+        def is_likely(_, first: np.ndarray, length: int, shard=shard) -> np.ndarray:
             own = shard.keys(lang, first, length)
             return likely[np.searchsorted(likely[:-1], own)] == own
 
-        parts += [(shard.keys(lang, first, length), counts) for length, first, counts in shard.phrases(longest, named)]
+        parts += [(shard.keys(lang, first, length), counts) for length, first, counts in shard.phrases(longest, is_likely)]
     keys, counts = added_up(parts)
     return keys[counts > limit], counts[counts > limit]
 
@@ -236,6 +243,27 @@ def frequent_somewhere(texts: DataFrame, totals: dict[str, int], mining: Mining)
     return reported.where(F.col("excess") >= enough).select(F.pmod("key", F.lit(mining.filter_bits)).alias("bit"))
 
 
+def named(bits: np.ndarray, lang: str, shard: Shard, first: np.ndarray, length: int) -> np.ndarray:
+    """Whether a bitmap names the phrases of ``length`` words that begin at the given places."""
+    bit = shard.keys(lang, first, length) & (8 * len(bits) - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+
+
+def frequent_of_length(texts: DataFrame, length: int, shorter: np.ndarray, mining: Mining) -> DataFrame:
+    """Bitmap places of the phrases of one length with enough places in the corpus; the bitmap names the shorter ones."""
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, shard in shards(batches, mining.shard_bytes):
+            keep = lambda counts, first, n, lang=lang, shard=shard: named(known.value, lang, shard, first, n) if n < length else np.ones(len(first), bool)
+            for n, first, counts in shard.phrases(length, keep):
+                for k in range(0, len(first) if n == length else 0, 100_000):
+                    yield pa.RecordBatch.from_pydict({"key": shard.keys(lang, first[k : k + 100_000], n), "f": counts[k : k + 100_000]})
+
+    counted = texts.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    return counted.where(F.col("f") >= mining.support).select(F.pmod("key", F.lit(mining.filter_bits)).alias("bit"))
+
+
 def bitmap(bits: DataFrame, size: int) -> np.ndarray:
     """The bitmap with all given bits set; its size does not depend on their number."""
     place = F.col("bit") + 1
@@ -255,6 +283,16 @@ def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return total.rename_columns(["lang", "phrase", "length", "f"]).to_batches(100_000)
 
 
+def phrases_to_count(texts: DataFrame, totals: dict[str, int], size: int, mining: Mining) -> np.ndarray:
+    """Bitmap of the phrases with enough places in the corpus, and of some others; size: bytes of text."""
+    if SLACK * mining.support * SHARDS_TOGETHER * mining.shard_bytes >= LEAST_SHARE * size:
+        return bitmap(frequent_somewhere(texts, totals, mining), mining.filter_bits)
+    chosen = np.zeros(mining.filter_bits // 8, np.uint8)
+    for length in range(1, mining.longest + 1):
+        chosen = chosen | bitmap(frequent_of_length(texts, length, chosen, mining), mining.filter_bits)
+    return chosen
+
+
 def phrase_counts(texts: DataFrame, chosen: np.ndarray, mining: Mining) -> DataFrame:
     """(lang, phrase, length, f) of the phrases that the bitmap names and that have enough places, counted exactly."""
     named_bits = texts.sparkSession.sparkContext.broadcast(chosen)
@@ -262,12 +300,8 @@ def phrase_counts(texts: DataFrame, chosen: np.ndarray, mining: Mining) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, held = named_bits.value, []
         for lang, shard in shards(batches, mining.shard_bytes):
-
-            def named(_, first: np.ndarray, length: int, lang=lang, shard=shard) -> np.ndarray:
-                bit = shard.keys(lang, first, length) & (mining.filter_bits - 1)
-                return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-
-            for length, first, counts in shard.phrases(mining.longest, named):
+            keep = lambda _, first, length, lang=lang, shard=shard: named(bits, lang, shard, first, length)
+            for length, first, counts in shard.phrases(mining.longest, keep):
                 for k in range(0, len(first), 100_000):
                     some = shard.texts(first[k : k + 100_000], length)
                     held.append(pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(some)), "phrase": some, "length": np.full(len(some), length, np.int32), "f": counts[k : k + 100_000]}))
@@ -300,10 +334,11 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining(), top: int = 200
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = count_words(texts).collect()
     totals = {r["lang"]: r["n"] for r in found}
-    text_tasks = sum(r["size"] for r in found) // (SHARDS_TOGETHER * mining.shard_bytes)
+    size = sum(r["size"] for r in found)
+    text_tasks = size // (SHARDS_TOGETHER * mining.shard_bytes)
     # The more text a task goes through, the fewer phrases are frequent in one of them only.
     texts = texts.coalesce(max(2 * spark.sparkContext.defaultParallelism, text_tasks))
-    chosen = bitmap(frequent_somewhere(texts, totals, mining), mining.filter_bits)
+    chosen = phrases_to_count(texts, totals, size, mining)
     counts = stored(phrase_counts(texts, chosen, mining), "phrase-counts")
     phrases = counts.where("length > 1")
 

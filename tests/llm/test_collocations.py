@@ -60,6 +60,23 @@ def test_mine_collocations(spark, shard, filter_bits, top):
     assert sorted(tuple(r) for r in found.collect()) == expected
 
 
+def test_a_small_share_of_a_large_corpus(spark, monkeypatch):
+    """Where every phrase of a task has its share of the support, tasks don't report them all at once."""
+    rows = made_up_rows()
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(7)
+    monkeypatch.setattr(collocations, "frequent_somewhere", None)
+    found = collocations.mine_collocations(docs, collocations.Mining(12, 5, 200, 1 << 20))
+    assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 12, 5, 2000)
+
+
+def test_shards_mined_together(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(7)
+    monkeypatch.setattr(collocations, "LEAST_SHARE", 0)
+    found = collocations.mine_collocations(docs, collocations.Mining(12, 5, 200, 1 << 15), 7)
+    assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 12, 5, 7)
+
+
 def test_empty_tables(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.mine_collocations(spark.createDataFrame([(None, None, "x", 1)], SCHEMA)).collect() == []

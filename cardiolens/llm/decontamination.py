@@ -25,6 +25,8 @@ PART = 3
 OVERLAP = 0.75
 #: Seeds sent to every task at once, at most; more items are searched in blocks.
 BROADCAST_SEEDS = 1_000_000
+#: Words of a text that are searched together, at least.
+STRETCH = 512
 
 
 def words_of(text: Column) -> Column:
@@ -62,6 +64,23 @@ def common_in_order(item: Column, words: Column) -> Column:
     return F.size(F.aggregate(places, F.array(F.lit(0)), step)) - 1
 
 
+def stretches(docs: DataFrame, step: int, margin: int) -> DataFrame:
+    """A row per word with the words around it: doc_id, text_hash, base, words and _at, its place in them; base: the place of their first one in the text.
+
+    A text is cut into stretches of `step` words with `margin` more on either
+    side, so that the rows of a long text don't each carry all of it.
+    """
+    first = lambda at: F.greatest(at - margin, F.lit(0))
+    # Word by word: in here, a slice would unpack the whole text for each stretch.
+    around = lambda at: F.transform(F.sequence(first(at), F.least(at + step + margin, F.size("words")) - 1), lambda i: F.get("words", i))
+    piece = lambda at: F.struct(at.alias("from"), first(at).alias("base"), around(at).alias("words"))
+    whole = F.array(F.struct(F.lit(0).alias("from"), F.lit(0).alias("base"), F.col("words")))
+    cut = F.transform(F.sequence(F.lit(0), F.size("words") - 1, F.lit(step)), piece)
+    rows = docs.select("doc_id", "text_hash", F.inline(F.when(F.size("words") <= step, whole).otherwise(cut)))
+    begin = F.col("from") - F.col("base")
+    return rows.select("doc_id", "text_hash", "base", "words", F.explode(F.sequence(begin, F.least(begin + step, F.size("words")) - 1)).alias("_at"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, n_matched, overlap.
 
@@ -80,21 +99,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: float = OVERLAP)
     counts = {r["mask"]: r["count"] for r in placed.groupBy("mask").count().collect()}
     blocks = max(1, -(-sum(counts.values()) // BROADCAST_SEEDS))
 
-    places = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", "words", F.posexplode("words").alias("at", "word"))
-    found = places.select("doc_id", "words", "at", F.explode(F.array(*(seed(F.col("words"), F.col("at"), m) for m in sorted(counts) or MASKS))).alias("seed"))
+    # A seed's item begins and ends at most so many words from it, words put in included.
+    margin = max(items.agg(F.max(F.size("item") + F.col("may_differ"))).first()[0] or 0, *map(len, MASKS))
+    places = stretches(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words")), max(STRETCH, margin), margin)
+    found = places.select("doc_id", "text_hash", "base", "words", (F.col("base") + F.col("_at")).alias("at"), F.explode(F.array(*(seed(F.col("words"), F.col("_at"), m) for m in sorted(counts) or MASKS))).alias("seed"))
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
     shift, spare, size = F.col("at") - F.col("item_at"), F.col("may_differ"), F.size("item")
     start = F.greatest(shift - spare, F.lit(0))
-    near = F.slice("words", start + 1, shift + size + spare - start)
+    near = F.slice("words", start - F.col("base") + 1, shift + size + spare - start)
     hits = reduce(DataFrame.union, [found.join(F.broadcast(placed.where(block == k)), "seed") for k in range(blocks)]).join(items, "item_id")
-    hits = hits.select("doc_id", "item_id", "item", "may_differ", shift.alias("shift"), F.col("mask").isin(*MASKS).alias("apart"), near.alias("near"))
+    hits = hits.select("doc_id", "text_hash", "item_id", "item", "may_differ", shift.alias("shift"), F.col("mask").isin(*MASKS).alias("apart"), near.alias("near"))
     present = F.size(F.filter("item", lambda w: F.array_contains("near", w)))
-    hits = stored(hits.where(F.col("apart") | (present >= size - spare)).select("doc_id", "item_id", "shift", "apart", "near"), "seed-hits")
+    hits = stored(hits.where(F.col("apart") | (present >= size - spare)).select("doc_id", "text_hash", "item_id", "shift", "apart", "near"), "seed-hits")
 
     together = hits.where("NOT apart").select("doc_id", "item_id", "near").distinct().join(items, "item_id").select("doc_id", "item_id", common_in_order(F.col("item"), F.col("near")).alias("n"), size.alias("size"))
-    shifts = hits.where("apart").groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
-    laid = shifts.join(items, "item_id").join(docs, "doc_id").select("doc_id", "item_id", "item", "shifts", words_of(F.col("text")).alias("words"))
-    in_place = F.filter(F.sequence(F.lit(0), size - 1), lambda j: F.exists("shifts", lambda s: (s + j >= 0) & (F.get("words", s + j) == F.get("item", j))))
-    matched = together.union(laid.select("doc_id", "item_id", F.size(in_place).alias("n"), size.alias("size")))
+    # The words that stand at an item's places, taken together over all places where its seeds put it in a text.
+    in_place = F.filter(F.sequence(F.lit(0), size - 1), lambda j: F.get("near", F.least(F.col("shift"), spare) + j) == F.get("item", j))
+    laid = hits.where("apart AND doc_id IS NOT NULL").join(items, "item_id").select("doc_id", "text_hash", "item_id", size.alias("size"), in_place.alias("places"))
+    laid = laid.groupBy("doc_id", "text_hash", "item_id", "size").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"))
+    matched = together.union(laid.select("doc_id", "item_id", "n", "size"))
     best = matched.groupBy("doc_id", "item_id").agg(F.max(F.struct((F.col("n") / F.col("size")).alias("overlap"), F.col("n").cast("long").alias("n_matched"))).alias("best"))
     return best.select("doc_id", "item_id", "best.n_matched", "best.overlap").where(F.col("overlap") >= overlap)

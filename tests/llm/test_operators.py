@@ -272,3 +272,18 @@ def test_benchmark_items_with_a_quarter_of_the_words_changed(spark):
     rows.append((len(rows), "w8x0 w8x1 " + "apart " * 20 + "w8x2 w8x3 " + "apart " * 20 + "w8x4 w8x5"))
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id): r.n_matched for r in found.collect()} == want
+
+
+def test_benchmark_items_in_a_long_text(spark):
+    """A made-up text of 4000 words with an item across each place where texts are cut; no row carries all of it."""
+    item = [f"i{k}" for k in range(20)]
+    text = [f"w{k}" for k in range(4000)]
+    for n, at in enumerate(range(decontamination.STRETCH, 4000, decontamination.STRETCH)):
+        text[at - 3 * n : at - 3 * n + 20] = [f"{n}{w}" for w in item]
+    items = [(n, " ".join(f"{n}{w}" for w in item)) for n in range(7)]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.item_id, r.n_matched) for r in found.collect()) == [(n, 20) for n in range(7)]
+    rows = decontamination.stretches(docs.selectExpr("doc_id", "0L AS text_hash", "split(text, ' ') AS words"), decontamination.STRETCH, 25).collect()
+    assert sorted(r.base + r._at for r in rows) == list(range(4000)) and all(r.words[r._at] == text[r.base + r._at] for r in rows)
+    assert max(len(r.words) for r in rows) <= decontamination.STRETCH + 50

@@ -31,8 +31,9 @@ def classify_encoded_lines(parts: DataFrame, line_col: str = "line") -> DataFram
     the regex cannot be NaN).
     """
     line = F.col(line_col)
-    tokens = F.split(line, ",", -1)
-    values = tokens.try_cast("array<double>")
+    # Exploded from an array of one, the values are parsed once, not again for each use.
+    parsed = parts.select("*", F.explode(F.array(F.split(line, ",", -1).try_cast("array<double>"))).alias("_parsed"))
+    values = F.col("_parsed")
     finite = (F.array_max(values) < F.lit(float("inf"))) & (F.array_min(values) > F.lit(float("-inf")))
     n = len(FIELDS)
     reason = (
@@ -42,9 +43,10 @@ def classify_encoded_lines(parts: DataFrame, line_col: str = "line") -> DataFram
         .when(~F.get(values, 0).isin(0.0, 1.0), F.lit("label"))
     )
     return (
-        parts.withColumn("token_count", F.size(tokens).cast("int"))
+        parsed.withColumn("token_count", F.size(values).cast("int"))
         .withColumn("reason", reason)
         .withColumn("values", F.when(F.col("reason").isNull(), values))
+        .drop("_parsed")
     )
 
 
@@ -67,7 +69,8 @@ def read_encoded(parts: DataFrame) -> DataFrame:
 
 def read_points(parts: DataFrame) -> DataFrame:
     """Valid points as id, label and the 17 features as array<double>."""
-    valid = classify_encoded_lines(parts).where(F.col("reason").isNull())
+    # Lines without values fall away in the explode; a filter would parse every line again.
+    valid = classify_encoded_lines(parts).select("point_id", F.explode(F.when(F.col("values").isNotNull(), F.array("values"))).alias("values"))
     return valid.select(
         F.col("point_id").alias("id"),
         F.get(F.col("values"), 0).alias("label"),

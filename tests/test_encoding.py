@@ -94,3 +94,13 @@ def test_latest_answers_ignore_arrival_order(spark):
     rows = [(1, 1, 10, "No"), (1, 3, 5, "Yes"), (1, 2, 20, "No"), (1, 3, 5, "Yes"), (2, 1, 1, None)]
     got = {r.response_id: (r.version, r.smoking) for r in ans.latest_answers(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (3, "Yes"), 2: (1, None)}
+
+
+def test_points_are_parsed_once_a_line(spark):
+    from cardiolens.sources.encoded_text import read_points
+
+    # Made-up lines: one valid point, one with a word, one empty.
+    lines = [(1, "1.0, " + ", ".join(["2.5"] * 17)), (2, "0.0, " + ", ".join(["x"] * 17)), (3, "")]
+    points = read_points(spark.createDataFrame(lines, "point_id long, line string"))
+    assert [tuple(r) for r in points.collect()] == [(1, 1.0, [2.5] * 17)]
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -12,8 +12,9 @@ Asking for a little less than the share makes the union much smaller. A shard
 reports phrases with more than ``SLACK`` of their share, and where a phrase isn't
 reported it has SLACK of the share at most. So one that is frequent overall must
 exceed these limits by (1 - SLACK) * support in the shards that report it; the
-others, frequent in a shard or two by chance, drop out. A task applies this rule
-to its own shards first and then reports for all of them together.
+others, frequent in a shard or two by chance, drop out. A task reports for all its
+shards together: it adds up their counts one length at a time, so that a phrase
+rare in the task is dropped before any longer one is made of it.
 
 In a very large corpus a task's share falls to a place or two, which nearly every
 phrase of its text has. Phrases are then counted one length at a time over the
@@ -71,15 +72,21 @@ BITMAP_ROW = 1 << 15
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a place, and the count, of each distinct key; the number of every place's key)."""
     order = np.argsort(keys)
-    keys = keys[order]
+    ordered = keys[order]
     new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
+    new[1:] = ordered[1:] != ordered[:-1]
+    del ordered
     starts = np.flatnonzero(new)
     number = np.empty(len(keys), np.int32)
     number[order] = np.cumsum(new, dtype=np.int32) - 1
     return order[starts], np.diff(np.append(starts, len(keys))), number
 
 
+def marked(phrase: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Phrase numbers by word, with -1 for those that are not chosen."""
+    return np.where(np.append(chosen, False)[phrase], phrase, np.int32(-1))
+
+
 class Shard:
     """Texts of one language as numbered words; the given columns are used up.
 
@@ -111,27 +118,37 @@ class Shard:
         self.data, self.at, self.size = join(data, np.uint8), (np.cumsum(size) - size)[sample], size[sample]
         self.words = join([np.searchsorted(self.hashes, h).astype(np.int32) for h in hashes], np.int32)
 
+    def count(self, length: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(the number of the phrase of ``length`` words that begins at each word, a place and the count of each number).
+
+        The number is -1 where no phrase begins. shorter: the numbers for one word
+        less; phrases are made up of those that have one. It is None for single words.
+        """
+        n = len(self.words)
+        if shorter is None:
+            first = np.zeros(len(self.hashes), np.int64)
+            first[self.words] = np.arange(n)
+            return np.append(self.words, np.int32(-1)), first, np.bincount(self.words, minlength=len(first))
+        # One word longer: a phrase begins here and another at the next word, in the same piece of text.
+        places = np.flatnonzero((shorter[:-1] >= 0) & (shorter[1:] >= 0) & self.joined)
+        first, counts, number = distinct(shorter[places].astype(np.int64) * len(self.hashes) + self.words[places + length - 1])
+        phrase = np.full(n + 1, -1, np.int32)
+        phrase[places] = number
+        return phrase, places[first], counts
+
     def phrases(self, longest: int, keep: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(length, a place, count) of the distinct phrases of each length that ``keep`` chooses.
 
         keep(counts, places, length) marks phrases; only marked ones make up longer ones.
         """
-        n = len(self.words)
-        places, keys, single = np.arange(n), self.words, self.words
+        phrase = None
         for length in range(1, longest + 1):
-            if not len(places):
+            phrase, first, counts = self.count(length, phrase)
+            if not len(first):
                 return
-            sample, counts, number = distinct(keys)
-            sample = places[sample]
-            chosen = keep(counts, sample, length)
-            yield length, sample[chosen], counts[chosen]
-            going = chosen[number]
-            # The number of the phrase that begins at each word; -1 where none goes on.
-            phrase = np.full(n + 1, -1, np.int32)
-            phrase[places[going]] = number[going]
-            # One word longer: a phrase begins here and another at the next word, in the same piece of text.
-            places = np.flatnonzero((phrase[:-1] >= 0) & (phrase[1:] >= 0) & self.joined)
-            keys = phrase[places].astype(np.int64) * len(self.hashes) + single[places + length]
+            chosen = keep(counts, first, length)
+            yield length, first[chosen], counts[chosen]
+            phrase = marked(phrase, chosen)
 
     def texts(self, first: np.ndarray, length: int) -> pa.Array:
         """The phrases of ``length`` words that begin at the given places, joined by single spaces."""
@@ -186,38 +203,31 @@ class Mining:
     filter_bits: int = FILTER_BITS
 
 
-def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of each one's values."""
-    keys, values = (np.concatenate([np.zeros(0, kind), *column]) for kind, column in zip((np.int64, float), zip(*parts, strict=True) if parts else ((), ()), strict=True))
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[starts], np.add.reduceat(values[order], starts) if len(keys) else values
-
-
 def frequent_together(lang: str, group: list[Shard], limit: float, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of all phrases with more than ``limit`` places in the shards together.
-
-    The shards are mined one by one, by the same rule as the corpus: each reports
-    what passes its part of the limit, and what may be frequent is counted in all.
-    """
-    words = max(1, sum(len(s.words) for s in group))
-    parts = []
-    for shard in group:
-        low = SLACK * limit * len(shard.words) / words
-        parts += [(shard.keys(lang, first, length), counts - low) for length, first, counts in shard.phrases(longest, lambda counts, *_, low=low: counts > low)]
-    keys, excess = added_up(parts)
-    likely = np.append(keys[excess > (1 - SLACK) * limit - 1e-6], np.iinfo(np.int64).max)
-    parts = []
-    for shard in group:
-
-        def is_likely(_, first: np.ndarray, length: int, shard=shard) -> np.ndarray:
-            own = shard.keys(lang, first, length)
-            return likely[np.searchsorted(likely[:-1], own)] == own
-
-        parts += [(shard.keys(lang, first, length), counts) for length, first, counts in shard.phrases(longest, is_likely)]
-    keys, counts = added_up(parts)
-    return keys[counts > limit], counts[counts > limit]
+    """Keys and counts of all phrases with more than ``limit`` places in the shards together."""
+    share = limit / max(1, sum(len(shard.words) for shard in group))
+    found, phrases = [], [None] * len(group)
+    for length in range(1, longest + 1):
+        keys, counts, likely = [], [], []
+        for k, shard in enumerate(group):
+            phrases[k], first, own = shard.count(length, phrases[k])
+            keys.append(shard.keys(lang, first, length))
+            counts.append(own)
+            # What passes the limit in all shards together passes its share of it in one of them.
+            likely.append(keys[k][own > share * len(shard.words) - 1e-6])
+        likely = np.append(np.unique(np.concatenate(likely)), np.iinfo(np.int64).max)
+        total = np.zeros(len(likely))
+        for k, own in enumerate(counts):
+            at = np.searchsorted(likely[:-1], keys[k]).astype(np.int32)
+            # The last place stands for all others.
+            keys[k] = np.where(likely[at] == keys[k], at, np.int32(len(likely) - 1))
+            total += np.bincount(keys[k], own, len(likely))
+        total[-1] = 0
+        enough = total > limit
+        found.append((likely[enough], total[enough]))
+        phrases = [marked(phrase, enough[at]) for phrase, at in zip(phrases, keys, strict=True)]
+    keys, counts = zip(*found, strict=True)
+    return np.concatenate(keys), np.concatenate(counts)
 
 
 def frequent_somewhere(texts: DataFrame, totals: dict[str, int], mining: Mining) -> DataFrame:

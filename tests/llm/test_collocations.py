@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from cardiolens.llm import collocations
 
@@ -77,6 +78,23 @@ def test_shards_mined_together(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 12, 5, 7)
 
 
+def test_a_task_makes_no_phrases_of_words_rare_in_it(monkeypatch):
+    """What is frequent in shards together is counted exactly, and words that stand there once make no longer phrases."""
+    texts = [[f"{name}{i} and {name}{i + 1000} by the way" for i in range(30)] for name in ("left", "right")]
+    group = [collocations.Shard([pa.array([*some, None, ""])]) for some in texts]
+    keyed: Counter = Counter()
+    keys = collocations.Shard.keys
+
+    def counted_keys(shard, lang, first, length):
+        keyed[length] += len(first)
+        return keys(shard, lang, first, length)
+
+    monkeypatch.setattr(collocations.Shard, "keys", counted_keys)
+    _, counts = collocations.frequent_together("en", [*group, collocations.Shard([pa.array([None], pa.string())])], 40, 5)
+    assert counts.tolist() == [60] * 7  # and, by, the, way, by the, the way, by the way
+    assert [keyed[length] for length in (2, 3, 4, 5)] == [4, 2, 0, 0]
+
+
 def test_empty_tables(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.mine_collocations(spark.createDataFrame([(None, None, "x", 1)], SCHEMA)).collect() == []

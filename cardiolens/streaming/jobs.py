stream_rejects_by_hour: work out only the columns that are counted

Symptom: Each micro-batch encoded all 18 answers of every line and cached the result, though the job only counts rejected lines once per batch.
Evidence: Spark can't prune columns behind foreachBatch, so the stream worked out every column; the cached batch was read by a single aggregation.
Fix: The stream selects the columns its profiles use, and a micro-batch is cached only where two profiles read it. The other line profiles share this.
Effect: at 1 GB of input CPU 1406 -> 1262 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4968 -> 2646 s, shuffle 5.10 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 23.52 -> 23.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1374 -> 945 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 85 -> 85 MB.

@@ -46,8 +46,8 @@ def stream_line_profiles(
     files_per_trigger: int = 1,
 ) -> None:
     """Maintain the chosen streaming profiles (see ``streaming.profiles``) under ``root``."""
-    sink = profiles.profile_sink(spark, root, outputs)
-    run_to_completion(_classified(spark, landing, manifest, codebook, files_per_trigger), sink, f"{root}/_checkpoint")
+    lines = _classified(spark, landing, manifest, codebook, files_per_trigger).select(*profiles.used_columns(outputs))
+    run_to_completion(lines, profiles.profile_sink(spark, root, outputs), f"{root}/_checkpoint")
 
 
 def stream_rejects_by_hour(spark, landing, manifest, codebook, root, files_per_trigger=1) -> DataFrame:

@@ -76,6 +76,18 @@ _MARK_SCHEMA = T.StructType(
         T.StructField("micro_batch", T.LongType()),
     ]
 )
+#: Profiles by collection time.
+_TIMED = {"daily", "sliding", "sessions"}
+
+
+def used_columns(outputs) -> list[str]:
+    """What the chosen profiles need of a classified line, so that the stream doesn't work out the rest."""
+    columns = ["site_id", "received_at", "status"]
+    if "rejects" in outputs:
+        columns += ["line_id", "batch_id", "line_no", "field_count", "error_reason", "error_column", "error_value"]
+    if _TIMED & set(outputs):
+        columns += ["collected_at", "heartDisease"]
+    return columns
 
 
 # ------------------------------------------------------------------ rejects per hour
@@ -183,12 +195,16 @@ def sessions_partial(flagged: DataFrame, pause_minutes: int = 30) -> DataFrame:
 def profile_sink(spark: SparkSession, root: str, outputs=("rejects", "daily", "sliding"), delay_days: int = 7):
     """foreachBatch function for classified line batches writing the chosen partial outputs."""
 
+    timed = bool(_TIMED & set(outputs))
+    read_twice = timed and "rejects" in outputs
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if read_twice:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if "rejects" in outputs:
                 rejects_partial(batch).write.mode("overwrite").parquet(f"{root}/rejects/micro_batch={batch_id}")
-            if set(outputs) & {"daily", "sliding", "sessions"}:
+            if timed:
                 rows = (
                     batch.where((F.col("status") == "accepted") & F.col("collected_at").isNotNull())
                     .select("site_id", "collected_at", "received_at", "heartDisease")
@@ -207,7 +223,8 @@ def profile_sink(spark: SparkSession, root: str, outputs=("rejects", "daily", "s
                 finally:
                     rows.unpersist()
         finally:
-            batch.unpersist()
+            if read_twice:
+                batch.unpersist()
 
     return write
 

@@ -96,7 +96,7 @@ class Shard:
     """
 
     def __init__(self, columns: list[pa.Array]):
-        hashes, joined, known, data, size = [], [], [], [], []
+        numbers, joined, known, data, size = [], [], [], [], []
         while columns:
             column = columns.pop()
             words = Words(column, SEPARATORS, lower=True)
@@ -104,19 +104,21 @@ class Shard:
                 continue
             stops = np.cumsum(STOPS[words.raw], dtype=np.int32)[words.starts]
             rows = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(words.first))
-            hashes.append(words.hashes())
+            hashes = words.hashes()
             joined.append(np.append((stops[1:] == stops[:-1]) & (rows[1:] == rows[:-1]), False))
-            sample, _, _ = distinct(hashes[-1])
-            known.append(hashes[-1][sample])
+            sample, _, number = distinct(hashes)
+            numbers.append(number)
+            known.append(hashes[sample])
             size.append(words.ends[sample] - words.starts[sample] + 1)
             text = np.append(words.raw, np.uint8(0x20))[ragged(words.starts[sample], size[-1])]
             text[np.cumsum(size[-1]) - 1] = 0x20
             data.append(text)
         join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-        self.joined, known, size = join(joined, bool), join(known, np.uint64), join(size, np.int64)
-        self.hashes, sample = np.unique(known, return_index=True)
+        self.joined, size = join(joined, bool), join(size, np.int64)
+        self.hashes, sample = np.unique(join(known, np.uint64), return_index=True)
         self.data, self.at, self.size = join(data, np.uint8), (np.cumsum(size) - size)[sample], size[sample]
-        self.words = join([np.searchsorted(self.hashes, h).astype(np.int32) for h in hashes], np.int32)
+        # Looked up once per distinct word of a column, not for each of its places.
+        self.words = join([np.searchsorted(self.hashes, h).astype(np.int32)[number] for h, number in zip(known, numbers, strict=True)], np.int32)
 
     def count(self, length: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(the number of the phrase of ``length`` words that begins at each word, a place and the count of each number).
